@@ -187,3 +187,15 @@ def amount_allocation(spark: SparkSession, folder: str) -> DataFrame:
     ln = layers.lines(spark, folder).select(F.col("id").alias("order_detail_id"), "order_id",
                                            F.col("order_price").alias("sku_price"), "sku_num")
     return allocate(ln.join(h, "order_id")).select("order_detail_id", "order_id", "final_detail_amount")
+
+
+def stream_sliding_window(spark: SparkSession, folder: str, length: str = "24 seconds",
+                          slide: str = "3 seconds") -> DataFrame:
+    """Every sliding window (epoch aligned, start inclusive) that covers each line's first arrival."""
+    trade = layers.routed(spark, folder, catalog=False)
+    ids = decode.order_lines(trade).select("id")
+    first = decode.line_arrivals(trade).groupBy("id").agg(F.min("arrival").alias("arrival"))
+    w = F.window("arrival", length, slide)
+    return (first.join(ids, "id", "left_semi")
+            .select(F.col("id").alias("order_detail_id"), w.start.alias("window_start"),
+                    w.end.alias("window_end")))

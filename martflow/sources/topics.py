@@ -64,7 +64,20 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _records(reader.parquet(path))
+    folder, name = _stream_location(spark, path)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
+    return _records(reader.parquet(folder))
+
+
+def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream watches a folder: a single landed file becomes its folder plus a name filter."""
+    files = spark.read.parquet(path).inputFiles()
+    clean = path.rstrip("/")
+    if len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1]):
+        folder, _, name = clean.rpartition("/")
+        return folder, name
+    return path, None
 
 
 def stream_topics(spark: SparkSession, paths: Sequence[str], **kwargs) -> DataFrame:
