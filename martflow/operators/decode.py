@@ -33,12 +33,26 @@ def _reason(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
-def parse_headers(routed: DataFrame) -> DataFrame:
-    """Every routed order header, typed, with ``reason`` set when a required field fails."""
-    p = F.from_json("payload", ORDER_INFO_DDL)
-    rows = routed.where(F.col("table") == "order_info").select(*SOURCE_COLUMNS, "payload", p.alias("p"))
+TRADE_DDL = ("id string, user_id string, province_id string, order_status string, final_total_amount string, "
+             "benefit_reduce_amount string, original_total_amount string, feight_fee string, expire_time string, "
+             "create_time string, operate_time string, order_id string, sku_id string, sku_name string, "
+             "order_price string, sku_num string")
+HEADER_REQUIRED = ["id", "user_id", "province_id", "final_total_amount", "benefit_reduce_amount",
+                   "original_total_amount", "freight_fee", "create_time"]
+LINE_REQUIRED = ["id", "order_id", "sku_id", "sku_num", "order_price"]
+
+
+def parse_trade(routed: DataFrame) -> DataFrame:
+    """Routed order headers and lines parsed in one pass, typed, with ``reason`` for malformed rows.
+
+    Both tables share one string schema, so each payload is parsed once; a
+    header fills the header columns and a line the line columns.
+    """
+    p = F.from_json("payload", TRADE_DDL)
+    rows = routed.where(F.col("table").isin("order_info", "order_detail")).select(
+        "table", *SOURCE_COLUMNS, "payload", p.alias("p"))
     typed = rows.select(
-        *SOURCE_COLUMNS, "payload",
+        "table", *SOURCE_COLUMNS, "payload",
         lenient_long(F.col("p.id")).alias("id"),
         lenient_long(F.col("p.user_id")).alias("user_id"),
         lenient_long(F.col("p.province_id")).alias("province_id"),
@@ -52,52 +66,79 @@ def parse_headers(routed: DataFrame) -> DataFrame:
         utc_timestamp(F.col("p.operate_time")).alias("operate_time"),
         date_from_text(F.col("p.create_time")).alias("create_date"),
         hour_from_text(F.col("p.create_time")).alias("create_hour"),
+        lenient_long(F.col("p.order_id")).alias("order_id"),
+        lenient_long(F.col("p.sku_id")).alias("sku_id"),
+        lenient_long(F.col("p.sku_num")).alias("sku_num"),
+        lenient_decimal(F.col("p.order_price")).alias("order_price"),
+        F.col("p.sku_name").alias("sku_name"),
     )
-    required = ["id", "user_id", "province_id", "final_total_amount", "benefit_reduce_amount",
-                "original_total_amount", "freight_fee", "create_time"]
-    return typed.withColumn("reason", _reason([(c, F.col(c).isNotNull()) for c in required]))
+    header_reason = _reason([(c, F.col(c).isNotNull()) for c in HEADER_REQUIRED])
+    line_reason = _reason([(c, F.col(c).isNotNull()) for c in LINE_REQUIRED])
+    return typed.withColumn("reason", F.when(F.col("table") == "order_info", header_reason).otherwise(line_reason))
 
 
-def order_headers(routed: DataFrame) -> DataFrame:
-    """One decoded header per id; redelivered copies count once, rejected rows are excluded."""
-    good = parse_headers(routed).where(F.col("reason").isNull()).drop("reason", "payload")
-    return latest_by_key(good, ["id"])
+def _eligible() -> Column:
+    """Rows that compete for their key: decodable headers, and lines with a readable id."""
+    return (((F.col("table") == "order_info") & F.col("reason").isNull())
+            | ((F.col("table") == "order_detail") & F.col("id").isNotNull()))
+
+
+def resolved_trade(parsed: DataFrame) -> DataFrame:
+    """The winning version of every header and line of ``parse_trade`` output, in one keyed aggregate.
+
+    Headers compete among decodable rows; lines among rows with a readable id
+    (a line whose latest version is malformed is then dropped).
+    """
+    return latest_by_key(parsed.where(_eligible()).drop("payload"), ["table", "id"])
+
+
+def headers_of(resolved: DataFrame) -> DataFrame:
+    """One decoded header per id from ``resolved_trade`` output."""
+    return resolved.where(F.col("table") == "order_info").select(
+        *HEADER_COLUMNS, "create_date", "create_hour", *SOURCE_COLUMNS)
+
+
+def lines_of(resolved: DataFrame) -> DataFrame:
+    """The latest well-formed version of each line from ``resolved_trade`` output."""
+    return (resolved.where((F.col("table") == "order_detail") & F.col("reason").isNull())
+            .select(*LINE_COLUMNS, *SOURCE_COLUMNS))
+
+
+def arrivals_of(parsed: DataFrame) -> DataFrame:
+    """Arrival time of every delivered copy of every header and line: ``(table, id, arrival)``."""
+    return parsed.where(_eligible()).select("table", "id", F.col("timestamp").alias("arrival")).distinct()
+
+
+def parse_headers(routed: DataFrame) -> DataFrame:
+    """Every routed order header, typed, with ``reason`` set when a required field fails."""
+    return parse_trade(routed).where(F.col("table") == "order_info").select(
+        *SOURCE_COLUMNS, "payload", *HEADER_COLUMNS, "create_date", "create_hour", "reason")
 
 
 def parse_lines(routed: DataFrame) -> DataFrame:
     """Every routed order line, typed, with ``reason`` set when a required field fails."""
-    p = F.from_json("payload", ORDER_DETAIL_DDL)
-    rows = routed.where(F.col("table") == "order_detail").select(*SOURCE_COLUMNS, "payload", p.alias("p"))
-    typed = rows.select(
-        *SOURCE_COLUMNS, "payload",
-        lenient_long(F.col("p.id")).alias("id"),
-        lenient_long(F.col("p.order_id")).alias("order_id"),
-        lenient_long(F.col("p.sku_id")).alias("sku_id"),
-        lenient_long(F.col("p.sku_num")).alias("sku_num"),
-        lenient_decimal(F.col("p.order_price")).alias("order_price"),
-        F.col("p.sku_name").alias("sku_name"),
-        utc_timestamp(F.col("p.create_time")).alias("create_time"),
-    )
-    required = ["id", "order_id", "sku_id", "sku_num", "order_price"]
-    return typed.withColumn("reason", _reason([(c, F.col(c).isNotNull()) for c in required]))
+    return parse_trade(routed).where(F.col("table") == "order_detail").select(
+        *SOURCE_COLUMNS, "payload", *LINE_COLUMNS, "reason")
+
+
+def order_headers(routed: DataFrame) -> DataFrame:
+    """One decoded header per id; redelivered copies count once, rejected rows are excluded."""
+    return headers_of(resolved_trade(parse_trade(routed)))
 
 
 def order_lines(routed: DataFrame) -> DataFrame:
     """The latest kept version of each order line; a line whose latest version is malformed is excluded."""
-    latest = latest_by_key(parse_lines(routed).where(F.col("id").isNotNull()).drop("payload"), ["id"])
-    return latest.where(F.col("reason").isNull()).drop("reason")
+    return lines_of(resolved_trade(parse_trade(routed)))
 
 
-def header_arrivals(routed: DataFrame) -> DataFrame:
-    """Arrival time of every delivered copy of every decodable header: ``(id, arrival)``."""
-    return (parse_headers(routed).where(F.col("reason").isNull())
-            .select("id", F.col("timestamp").alias("arrival")).distinct())
+def header_arrivals(arrivals: DataFrame) -> DataFrame:
+    """``(id, arrival)`` of every delivered copy of every decodable header."""
+    return arrivals.where(F.col("table") == "order_info").select("id", "arrival")
 
 
-def line_arrivals(routed: DataFrame) -> DataFrame:
-    """Arrival time of every delivered record that carries a line id: ``(id, arrival)``."""
-    return (parse_lines(routed).where(F.col("id").isNotNull())
-            .select("id", F.col("timestamp").alias("arrival")).distinct())
+def line_arrivals(arrivals: DataFrame) -> DataFrame:
+    """``(id, arrival)`` of every delivered record that carries a line id."""
+    return arrivals.where(F.col("table") == "order_detail").select("id", "arrival")
 
 
 # Name and parent columns per dimension, for the generic projection.
@@ -132,10 +173,24 @@ def dimension_rows(routed: DataFrame, table: str) -> DataFrame:
             .withColumn("id", lenient_long(F.col("p.id"))))
 
 
-def latest_dimension(routed: DataFrame, table: str) -> DataFrame:
-    """The winning change of every key of one dimension (deletes never reach here)."""
-    rows = dimension_rows(routed, table).where(F.col("id").isNotNull())
-    return latest_by_key(rows, ["id"], CHANGE_ORDER)
+def resolved_dimensions(routed: DataFrame) -> DataFrame:
+    """The winning change of every key of every dimension, in one keyed aggregate.
+
+    All six dimension tables read this one result, so the catalog feed is
+    parsed and shuffled once.
+    """
+    rows = (routed.where(F.col("table").isin(list(DIMENSION_SPECS)))
+            .select("table", "payload", *SOURCE_COLUMNS,
+                    lenient_long(F.from_json("payload", "id string")["id"]).alias("id"))
+            .where(F.col("id").isNotNull()))
+    return latest_by_key(rows, ["table", "id"], CHANGE_ORDER)
+
+
+def latest_dimension(resolved: DataFrame, table: str) -> DataFrame:
+    """One dimension's rows of ``resolved_dimensions`` output, payload parsed as ``p``."""
+    ddl = DIMENSION_SPECS[table][0]
+    return (resolved.where(F.col("table") == table)
+            .select("id", *SOURCE_COLUMNS, "payload", F.from_json("payload", ddl).alias("p")))
 
 
 def dimension_rejects(routed: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Dimension tables kept current by key, and the denormalized SKU view (DWD)."""
+"""Dimension tables kept current by key, and the denormalized SKU view (DWD).
+
+Every function takes ``resolved``: the winning change per (table, id), as
+returned by :func:`resolve`, so one keyed aggregate over the catalog feed
+serves all dimensions.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +12,26 @@ from pyspark.sql import functions as F
 
 from martflow.functions.json import lenient_decimal, lenient_long, utc_timestamp
 from martflow.functions.labels import age_group, gender_name
-from martflow.operators.decode import latest_dimension
+from martflow.operators.decode import latest_dimension, resolved_dimensions
 
 DEFAULT_AS_OF = "2026-03-16"
 
 
-def provinces(routed: DataFrame) -> DataFrame:
+def resolve(routed: DataFrame) -> DataFrame:
+    """Latest routed change per (table, id) of every dimension table."""
+    return resolved_dimensions(routed)
+
+
+def provinces(resolved: DataFrame) -> DataFrame:
     """Latest province per id: name, area code and ISO code as stored."""
-    return latest_dimension(routed, "base_province").select(
+    return latest_dimension(resolved, "base_province").select(
         "id", F.col("p.name").alias("name"), F.col("p.area_code").alias("area_code"),
         F.col("p.iso_code").alias("iso_code"))
 
 
-def users(routed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def users(resolved: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Latest user per id with age band at ``as_of`` and gender label."""
-    latest = latest_dimension(routed, "user_info")
+    latest = latest_dimension(resolved, "user_info")
     birthday = F.try_to_date(F.col("p.birthday"), "yyyy-MM-dd")
     return latest.select(
         "id", F.col("p.user_level").alias("user_level"), F.col("p.gender").alias("gender"),
@@ -29,28 +39,28 @@ def users(routed: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         gender_name(F.col("p.gender")).alias("gender_name"))
 
 
-def skus(routed: DataFrame) -> DataFrame:
+def skus(resolved: DataFrame) -> DataFrame:
     """Latest SKU per id without parent names: the maintained SKU table."""
-    return latest_dimension(routed, "sku_info").select(
+    return latest_dimension(resolved, "sku_info").select(
         "id", lenient_long(F.col("p.spu_id")).alias("spu_id"), lenient_long(F.col("p.tm_id")).alias("tm_id"),
         lenient_long(F.col("p.category3_id")).alias("category3_id"),
         lenient_decimal(F.col("p.price")).alias("price"), F.col("p.sku_name").alias("sku_name"),
         utc_timestamp(F.col("p.create_time")).alias("create_time"))
 
 
-def spus(routed: DataFrame) -> DataFrame:
-    return latest_dimension(routed, "spu_info").select(F.col("id").alias("spu_id"),
+def spus(resolved: DataFrame) -> DataFrame:
+    return latest_dimension(resolved, "spu_info").select(F.col("id").alias("spu_id"),
                                                        F.col("p.spu_name").alias("spu_name"))
 
 
-def trademarks(routed: DataFrame) -> DataFrame:
+def trademarks(resolved: DataFrame) -> DataFrame:
     """Latest brand per id; the brand id is used as ``tm_id`` downstream."""
-    return latest_dimension(routed, "base_trademark").select(F.col("id").alias("tm_id"),
+    return latest_dimension(resolved, "base_trademark").select(F.col("id").alias("tm_id"),
                                                              F.col("p.tm_name").alias("tm_name"))
 
 
-def categories3(routed: DataFrame) -> DataFrame:
-    return latest_dimension(routed, "base_category3").select(
+def categories3(resolved: DataFrame) -> DataFrame:
+    return latest_dimension(resolved, "base_category3").select(
         F.col("id").alias("category3_id"), F.col("p.name").alias("category3_name"),
         lenient_long(F.col("p.category2_id")).alias("category2_id"))
 
@@ -70,9 +80,9 @@ def denormalize_skus(sku: DataFrame, spu: DataFrame, tm: DataFrame, cat3: DataFr
                     "spu_name", "tm_name", "category3_name"))
 
 
-def sku_view(routed: DataFrame, how: str = "left") -> DataFrame:
+def sku_view(resolved: DataFrame, how: str = "left") -> DataFrame:
     """The denormalized SKU dimension derived from the latest rows of all four tables."""
-    return denormalize_skus(skus(routed), spus(routed), trademarks(routed), categories3(routed), how)
+    return denormalize_skus(skus(resolved), spus(resolved), trademarks(resolved), categories3(resolved), how)
 
 
 def restrict_to_keys(dim: DataFrame, facts: DataFrame, dim_key: str, fact_key: str) -> DataFrame:

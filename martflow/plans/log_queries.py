@@ -19,44 +19,52 @@ def src_topic(spark: SparkSession, folder: str, positions: dict[int, int] | None
 
 def log_split(spark: SparkSession, folder: str) -> DataFrame:
     """Routable app log records labelled 'startup' or 'event', the record unchanged."""
-    return logs.route_kind(layers.parsed_app_log(spark, folder)).select("partition", "offset", "kind", "value")
+    wh = layers.Warehouse(spark, folder)
+    return logs.route_kind(wh.parsed_app_log).select("partition", "offset", "kind", "value")
 
 
 def startup_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One flat row per launch record: common fields and ts; start dropped."""
-    return layers.launches(spark, folder).select("partition", "offset", *COMMON_FIELDS, "ts")
+    wh = layers.Warehouse(spark, folder)
+    return wh.launches.select("partition", "offset", *COMMON_FIELDS, "ts")
 
 
 def log_date_hour(spark: SparkSession, folder: str) -> DataFrame:
     """UTC date and two-digit hour of every JSON-object record with an integer ts."""
-    return logs.timed_records(layers.parsed_app_log(spark, folder)).select(
+    wh = layers.Warehouse(spark, folder)
+    return logs.timed_records(wh.parsed_app_log).select(
         "partition", "offset", "ts", "log_date", "log_hour")
 
 
 def dau_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The first launch of each device on each day."""
-    return layers.daily_first_launch(spark, folder).select("log_date", "mid", "log_hour", "ts", "uid")
+    wh = layers.Warehouse(spark, folder)
+    return wh.daily_first_launch.select("log_date", "mid", "log_hour", "ts", "uid")
 
 
 def dau_total(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Distinct devices active on ``day``."""
-    return metrics.dau_total(layers.launches(spark, folder), day)
+    wh = layers.Warehouse(spark, folder)
+    return metrics.dau_total(wh.launches, day)
 
 
 def dau_by_hour(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """A day's devices counted by the hour in which each was first seen."""
-    return metrics.dau_by_hour(layers.daily_first_launch(spark, folder), day)
+    wh = layers.Warehouse(spark, folder)
+    return metrics.dau_by_hour(wh.daily_first_launch, day)
 
 
 def new_devices(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Devices whose first launch ever falls on ``day``."""
-    return metrics.new_devices(logs.first_day_per_device(layers.launches(spark, folder)), day)
+    wh = layers.Warehouse(spark, folder)
+    return metrics.new_devices(logs.first_day_per_device(wh.launches), day)
 
 
 def hour_series_filled(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                        metric: str = "dau") -> DataFrame:
     """The day-over-day hourly comparison over all 24 hours, zeros where absent."""
-    first = layers.daily_first_launch(spark, folder) if metric == "dau" else None
-    wide = layers.wide_rows(spark, folder) if metric == "order_amount" else None
+    wh = layers.Warehouse(spark, folder)
+    first = wh.daily_first_launch if metric == "dau" else None
+    wide = wh.wide_rows() if metric == "order_amount" else None
     side = metrics.today_vs_yesterday(metric, first, wide, day)
     return metrics.hour_series_filled(spark, side)

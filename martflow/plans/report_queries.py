@@ -19,18 +19,21 @@ SEARCH_KEYWORD = "lamp Black"
 def order_amount_total(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                        measure: str = "final_detail_amount") -> DataFrame:
     """Paid amount of one day over the wide rows; each order counts once."""
-    return metrics.order_amount_total(layers.wide_rows(spark, folder), day, measure)
+    wh = layers.Warehouse(spark, folder)
+    return metrics.order_amount_total(wh.wide_rows(), day, measure)
 
 
 def order_amount_by_hour(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                          measure: str = "final_detail_amount") -> DataFrame:
     """Paid amount of one day by creation hour."""
-    return metrics.order_amount_by_hour(layers.wide_rows(spark, folder), day, measure)
+    wh = layers.Warehouse(spark, folder)
+    return metrics.order_amount_by_hour(wh.wide_rows(), day, measure)
 
 
 def brand_amount_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated amount per brand in each 3-second window of creation time."""
-    return metrics.brand_window_deltas(layers.wide_rows(spark, folder))
+    wh = layers.Warehouse(spark, folder)
+    return metrics.brand_window_deltas(wh.wide_rows())
 
 
 def brand_amount_range(spark: SparkSession, folder: str, start: str = RANGE_START,
@@ -54,21 +57,24 @@ def brand_chart_series(spark: SparkSession, folder: str, start: str = RANGE_STAR
 def today_vs_yesterday(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
                        metric: str = "order_amount") -> DataFrame:
     """An hourly metric of a day and of the day before, side by side."""
-    first = layers.daily_first_launch(spark, folder) if metric == "dau" else None
-    wide = layers.wide_rows(spark, folder) if metric == "order_amount" else None
+    wh = layers.Warehouse(spark, folder)
+    first = wh.daily_first_launch if metric == "dau" else None
+    wide = wh.wide_rows() if metric == "order_amount" else None
     return metrics.today_vs_yesterday(metric, first, wide, day)
 
 
 def kpi_summary(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Active devices, new devices and paid amount of a day as three labelled numbers."""
-    launch_rows = layers.launches(spark, folder)
+    wh = layers.Warehouse(spark, folder)
+    launch_rows = wh.launches
     return metrics.kpi_summary(metrics.dau_total(launch_rows, day),
                                metrics.new_devices(logs.first_day_per_device(launch_rows), day),
-                               metrics.order_amount_total(layers.wide_rows(spark, folder), day))
+                               metrics.order_amount_total(wh.wide_rows(), day))
 
 
 def _matches(spark: SparkSession, folder: str, day: str, keyword: str) -> DataFrame:
-    return search.keyword_matches(layers.wide_rows(spark, folder), day, keyword)
+    wh = layers.Warehouse(spark, folder)
+    return search.keyword_matches(wh.wide_rows(), day, keyword)
 
 
 def sale_detail_search(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str = SEARCH_KEYWORD,
@@ -91,24 +97,26 @@ def sale_share_by_age(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
 
 def province_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold and paid amount per province over the whole input."""
-    return metrics.province_sales(layers.wide_rows(spark, folder))
+    wh = layers.Warehouse(spark, folder)
+    return metrics.province_sales(wh.wide_rows())
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Records and change rows that cannot be parsed, with the reason."""
-    parsed = layers.parsed_app_log(spark, folder)
+    wh = layers.Warehouse(spark, folder)
+    parsed = wh.parsed_app_log
     bad_log = parsed.where(~F.col("is_object") | F.col("ts").isNull()).select(
         F.lit(layers.APP_LOG).alias("source"), "partition", "offset", F.col("value").alias("payload"),
         F.when(~F.col("is_object"), F.lit("not a JSON object")).otherwise(F.lit("ts is not an integer"))
         .alias("reason"))
-    trade = layers.routed(spark, folder, catalog=False)
+    trade = wh.trade_routed
     bad_headers = decode.parse_headers(trade).where(F.col("reason").isNotNull()).select(
         F.lit(layers.TRADE).alias("source"), "partition", "offset", "payload",
         F.concat(F.lit("order_info: "), "reason").alias("reason"))
     bad_lines = decode.parse_lines(trade).where(F.col("reason").isNotNull()).select(
         F.lit(layers.TRADE).alias("source"), "partition", "offset", "payload",
         F.concat(F.lit("order_detail: "), "reason").alias("reason"))
-    bad_dims = decode.dimension_rejects(layers.catalog_routed(spark, folder)).select(
+    bad_dims = decode.dimension_rejects(wh.catalog_routed).select(
         F.lit(layers.CATALOG).alias("source"), "partition", "offset", "payload",
         F.concat(F.col("table"), F.lit(": unparsable id")).alias("reason"))
     return reduce(DataFrame.unionByName, [bad_log, bad_headers, bad_lines, bad_dims])

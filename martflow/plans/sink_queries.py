@@ -27,20 +27,23 @@ def _job_paths(spark: SparkSession, name: str) -> JobPaths:
 
 def sink_topic_json(spark: SparkSession, folder: str) -> DataFrame:
     """Publish wide rows as JSON to ``dwd_order_wide`` and parse them back with the wide schema."""
+    wh = layers.Warehouse(spark, folder)
     root = fresh_path(spark, "topics")
-    write_json_topic(layers.wide_rows(spark, folder), root, "dwd_order_wide")
+    write_json_topic(wh.wide_rows(), root, "dwd_order_wide")
     return read_json_topic(spark, root, "dwd_order_wide", WIDE_DDL)
 
 
 def sink_topic_routed(spark: SparkSession, folder: str) -> DataFrame:
     """Write routed rows to one folder per ``ods_<table>`` topic and read all topics back."""
+    wh = layers.Warehouse(spark, folder)
     root = fresh_path(spark, "ods")
-    write_routed_topics(layers.routed(spark, folder).select("topic", "payload"), root)
+    write_routed_topics(wh.routed_all.select("topic", "payload"), root)
     return read_routed_topics(spark, root).select("topic", "payload")
 
 
 def _dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
-    r = layers.routed(spark, folder).where(F.col("table").isin(list(DIMENSION_TABLES)))
+    wh = layers.Warehouse(spark, folder)
+    r = wh.routed_all.where(F.col("table").isin(list(DIMENSION_TABLES)))
     return (r.withColumn("id", F.get_json_object("payload", "$.id"))
             .select("table", "id", "payload", *CHANGE_ORDER))
 
@@ -72,15 +75,17 @@ def dim_compact(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_daily_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append daily first launches to a table partitioned by their event date and read it back."""
+    wh = layers.Warehouse(spark, folder)
     path = fresh_path(spark, "dau")
-    first = layers.daily_first_launch(spark, folder).select("log_date", "mid", "log_hour", "ts")
+    first = wh.daily_first_launch.select("log_date", "mid", "log_hour", "ts")
     write_partitioned(first, path, ["log_date"])
     return spark.read.parquet(path).select("log_date", "mid", "log_hour", "ts")
 
 
 def sink_daily_keyed(spark: SparkSession, folder: str) -> DataFrame:
     """Write daily first launches keyed by (log_date, mid) twice; the replay overwrites by key."""
-    first = layers.daily_first_launch(spark, folder).select("log_date", "mid", "log_hour", "ts")
+    wh = layers.Warehouse(spark, folder)
+    first = wh.daily_first_launch.select("log_date", "mid", "log_hour", "ts")
     table = KeyedTable(fresh_path(spark, "dau-keyed"), ["log_date", "mid"])
     table.write(first, 0, partition_by=["log_date"])
     table.write(first, 0, partition_by=["log_date"])
@@ -90,14 +95,16 @@ def sink_daily_keyed(spark: SparkSession, folder: str) -> DataFrame:
 
 def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append wide rows to the analytic order table partitioned by create_date and read it back."""
+    wh = layers.Warehouse(spark, folder)
     path = fresh_path(spark, "order-wide")
-    write_partitioned(layers.wide_rows(spark, folder), path, ["create_date"])
+    write_partitioned(wh.wide_rows(), path, ["create_date"])
     return spark.read.parquet(path).select(*WIDE_COLUMNS)
 
 
 def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     """Commit brand deltas per batch with their positions; one batch is written twice."""
-    wide_rows = layers.wide_rows(spark, folder)
+    wh = layers.Warehouse(spark, folder)
+    wide_rows = wh.wide_rows()
     table = ExactlyOnceTable(fresh_path(spark, "tm-amount"))
     cut = F.col("create_time") < F.to_timestamp(F.lit("2026-03-09 00:00:00"))
     batches = [wide_rows.where(cut), wide_rows.where(~cut)]
@@ -113,15 +120,17 @@ def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
 
 def src_jdbc_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the maintained SKU table, then scan it in parallel splits."""
+    wh = layers.Warehouse(spark, folder)
     path = fresh_path(spark, "sku-table")
-    dimensions.skus(layers.catalog_routed(spark, folder)).write.parquet(path)
+    dimensions.skus(wh.dimensions).write.parquet(path)
     return spark.read.parquet(path).select("id", "spu_id", "tm_id", "category3_id", "price", "sku_name")
 
 
 def src_jdbc_query(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed lookup against the maintained user status table for the users of all headers."""
+    wh = layers.Warehouse(spark, folder)
     path = fresh_path(spark, "user-status")
-    h = layers.headers(spark, folder)
+    h = wh.headers
     orders.user_status_rows(orders.first_order_flags(h)).write.parquet(path)
     status = spark.read.parquet(path)
     return status.join(h.select("user_id").distinct(), "user_id", "left_semi").select("user_id", "is_consumed")

@@ -123,19 +123,19 @@ def dim_refresh_job(spark: SparkSession, source: str, paths: JobPaths, view_path
     """
     table = dimension_job(spark, source, paths,
                           ("spu_info", "base_trademark", "base_category3", "base_province", "sku_info"))
-    dimensions.sku_view(dimension_rows(spark, table), "left").write.mode("errorifexists").parquet(view_path)
+    dimensions.sku_view(dimensions.resolve(dimension_rows(spark, table)), "left").write.mode("errorifexists").parquet(view_path)
     return spark.read.parquet(view_path)
 
 
 def province_dim_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
     table = dimension_job(spark, source, paths, ("base_province",))
-    return dimensions.provinces(dimension_rows(spark, table))
+    return dimensions.provinces(dimensions.resolve(dimension_rows(spark, table)))
 
 
 def user_dim_job(spark: SparkSession, source: str, paths: JobPaths, as_of: str = dimensions.DEFAULT_AS_OF
                  ) -> DataFrame:
     table = dimension_job(spark, source, paths, ("user_info",))
-    return dimensions.users(dimension_rows(spark, table), as_of)
+    return dimensions.users(dimensions.resolve(dimension_rows(spark, table)), as_of)
 
 
 @dataclass
