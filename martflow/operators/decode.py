@@ -83,25 +83,39 @@ def _eligible() -> Column:
             | ((F.col("table") == "order_detail") & F.col("id").isNotNull()))
 
 
+def _latest_per_table(rows: DataFrame, key: str, tables: dict[str, Column], order: list[str]) -> DataFrame:
+    """One row per ``key`` holding, per table, the winning row of that table as a struct column.
+
+    A single aggregate serves every table: each reader filters on its own
+    struct column, which is an aggregate output, so the shared shuffle is not
+    split per table and Spark computes it once.
+    """
+    rest = [c for c in rows.columns if c not in (key,) and c not in order]
+    ordered = F.struct(*[F.col(c) for c in order], *[F.col(f"`{c}`") for c in rest])
+    return rows.groupBy(key).agg(*[F.max(F.when(cond, ordered)).alias(name) for name, cond in tables.items()])
+
+
 def resolved_trade(parsed: DataFrame) -> DataFrame:
     """The winning version of every header and line of ``parse_trade`` output, in one keyed aggregate.
 
     Headers compete among decodable rows; lines among rows with a readable id
     (a line whose latest version is malformed is then dropped).
     """
-    return latest_by_key(parsed.where(_eligible()).drop("payload"), ["table", "id"])
+    rows = parsed.where(_eligible()).drop("payload")
+    return _latest_per_table(rows, "id", {"order_info": F.col("table") == "order_info",
+                                          "order_detail": F.col("table") == "order_detail"}, CHANGE_ORDER)
 
 
 def headers_of(resolved: DataFrame) -> DataFrame:
     """One decoded header per id from ``resolved_trade`` output."""
-    return resolved.where(F.col("table") == "order_info").select(
-        *HEADER_COLUMNS, "create_date", "create_hour", *SOURCE_COLUMNS)
+    h = resolved.where(F.col("order_info").isNotNull()).select("id", "order_info.*")
+    return h.select(*HEADER_COLUMNS, "create_date", "create_hour", *SOURCE_COLUMNS)
 
 
 def lines_of(resolved: DataFrame) -> DataFrame:
     """The latest well-formed version of each line from ``resolved_trade`` output."""
-    return (resolved.where((F.col("table") == "order_detail") & F.col("reason").isNull())
-            .select(*LINE_COLUMNS, *SOURCE_COLUMNS))
+    ln = resolved.where(F.col("order_detail").isNotNull()).select("id", "order_detail.*")
+    return ln.where(F.col("reason").isNull()).select(*LINE_COLUMNS, *SOURCE_COLUMNS)
 
 
 def arrivals_of(parsed: DataFrame) -> DataFrame:
@@ -176,21 +190,21 @@ def dimension_rows(routed: DataFrame, table: str) -> DataFrame:
 def resolved_dimensions(routed: DataFrame) -> DataFrame:
     """The winning change of every key of every dimension, in one keyed aggregate.
 
-    All six dimension tables read this one result, so the catalog feed is
-    parsed and shuffled once.
+    One row per id with a struct column per dimension table, so all six
+    dimensions read one shuffle of the catalog feed.
     """
     rows = (routed.where(F.col("table").isin(list(DIMENSION_SPECS)))
             .select("table", "payload", *SOURCE_COLUMNS,
                     lenient_long(F.from_json("payload", "id string")["id"]).alias("id"))
             .where(F.col("id").isNotNull()))
-    return latest_by_key(rows, ["table", "id"], CHANGE_ORDER)
+    return _latest_per_table(rows, "id", {t: F.col("table") == t for t in DIMENSION_SPECS}, CHANGE_ORDER)
 
 
 def latest_dimension(resolved: DataFrame, table: str) -> DataFrame:
     """One dimension's rows of ``resolved_dimensions`` output, payload parsed as ``p``."""
     ddl = DIMENSION_SPECS[table][0]
-    return (resolved.where(F.col("table") == table)
-            .select("id", *SOURCE_COLUMNS, "payload", F.from_json("payload", ddl).alias("p")))
+    rows = resolved.where(F.col(table).isNotNull()).select("id", f"{table}.*")
+    return rows.select("id", *SOURCE_COLUMNS, "payload", F.from_json("payload", ddl).alias("p"))
 
 
 def dimension_rejects(routed: DataFrame) -> DataFrame:

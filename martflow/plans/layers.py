@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import cdc, decode, dimensions, logs, orders
 from martflow.operators.allocation import allocate
-from martflow.schemas import TOPIC_RECORD
-from martflow.sources.topics import _records
+from martflow.sources.topics import read_topic
 
 APP_LOG = "app_log"
 TRADE = "trade_binlog"
@@ -46,7 +45,7 @@ class Warehouse:
     # ODS ---------------------------------------------------------------------------------------------------
     def records(self, name: str) -> DataFrame:
         if name not in self._records:
-            self._records[name] = _records(self.spark.read.schema(TOPIC_RECORD).parquet(topic_path(self.folder, name)))
+            self._records[name] = read_topic(self.spark, topic_path(self.folder, name))
         return self._records[name]
 
     @cached_property

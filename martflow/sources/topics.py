@@ -23,8 +23,8 @@ def _records(df: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """All records of one landed topic, earliest first in each partition."""
-    return _records(spark.read.parquet(path))
+    """All records of one landed topic, read with the record schema (no footer inference)."""
+    return _records(spark.read.schema(TOPIC_RECORD).parquet(path))
 
 
 def read_topic_from(spark: SparkSession, path: str, positions: Mapping[int, int] | None = None) -> DataFrame:
