@@ -9,10 +9,13 @@ a replay never doubles anything and no path is overwritten while it is read.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martflow.operators.cdc import latest_by_key
 
@@ -71,21 +74,34 @@ class KeyedTable:
         self.order = list(order)
 
     def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        """Replace the contents of one batch id (a replay of the same id rewrites it)."""
-        (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace the contents of one batch id (a replay of the same id rewrites it).
+
+        The row schema is kept beside the data (in ``_schema``, which readers
+        skip), so a table whose batches were all empty still reads back.
+        """
+        out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by, BATCH).parquet(self.path))
+        if not getattr(self, "_schema_kept", False):
+            spark = df.sparkSession
+            spark.createDataFrame([(out.schema.json(),)], "v string").coalesce(1).write.mode("overwrite") \
+                .text(f"{self.path}/_schema")
+            self._schema_kept = True
 
     def changes(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """Every stored change, optionally only those of lower batch ids."""
-        df = spark.read.parquet(self.path)
+        try:
+            df = spark.read.parquet(self.path)
+        except AnalysisException:
+            schema = T.StructType.fromJson(json.loads(spark.read.text(f"{self.path}/_schema").first()[0]))
+            df = spark.createDataFrame([], schema)
         return df.where(F.col(BATCH) < before_batch) if before_batch is not None else df
 
     def exists(self, spark: SparkSession) -> bool:
         try:
-            spark.read.parquet(self.path).schema
+            self.changes(spark).schema
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:

@@ -32,14 +32,15 @@ CHANGE_LOG_COLUMNS = ["table", "op", "payload", "partition", "offset", "pos", "s
 
 @dataclass
 class JobPaths:
-    """Output folder and checkpoint of one job."""
+    """Output folder and checkpoint of one job; ``files_per_batch`` caps the landed files per micro-batch."""
     output: str
     checkpoint: str
+    files_per_batch: int | None = None
 
 
 def raw_log_archive_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
     """Keep every raw record unchanged, filed under its UTC arrival date (JSON lines, text files)."""
-    s = stream_topic(spark, source).select(utc_date(F.col("timestamp")).alias("ingest_date"), "timestamp", "value")
+    s = stream_topic(spark, source, paths.files_per_batch).select(utc_date(F.col("timestamp")).alias("ingest_date"), "timestamp", "value")
     run_available(s.writeStream.format("json").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
                   .partitionBy("ingest_date"), paths.checkpoint, path=paths.output)
     return spark.read.schema("timestamp timestamp, value string, ingest_date date") \
@@ -49,7 +50,7 @@ def raw_log_archive_job(spark: SparkSession, source: str, paths: JobPaths) -> Da
 
 def log_route_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
     """Split the app log into a startup topic and an event topic (one folder per kind)."""
-    routed = logs.route_kind(logs.parse_app_log(stream_topic(spark, source))).select(
+    routed = logs.route_kind(logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch))).select(
         "kind", "partition", "offset", "timestamp", "value")
     run_available(routed.writeStream.format("parquet").partitionBy("kind"), paths.checkpoint, path=paths.output)
     return spark.read.parquet(paths.output).select("partition", "offset", "kind", "value")
@@ -57,7 +58,7 @@ def log_route_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFram
 
 def change_route_job(spark: SparkSession, source: str, paths: JobPaths, array_envelopes: bool) -> DataFrame:
     """Unwrap change envelopes, keep the warehouse rows and publish each to ``ods_<table>``."""
-    records = stream_topic(spark, source)
+    records = stream_topic(spark, source, paths.files_per_batch)
     rows = cdc.array_envelope_rows(records) if array_envelopes else cdc.object_record_rows(records)
     out = cdc.routed(rows).select(*CHANGE_LOG_COLUMNS)
     run_available(out.writeStream.format("parquet").partitionBy("topic"), paths.checkpoint, path=paths.output)
@@ -74,7 +75,7 @@ def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "
     ``(ts, partition, offset)`` per key, so replays and batch splits change
     nothing.
     """
-    launch = logs.launches(logs.parse_app_log(stream_topic(spark, source)))
+    launch = logs.launches(logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch)))
     launch = launch.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
     first = F.min(F.struct("ts", "partition", "offset", *[c for c in COMMON_FIELDS if c != "mid"], "log_date",
                            "log_hour"))
@@ -98,7 +99,7 @@ def dimension_job(spark: SparkSession, source: str, paths: JobPaths, tables: tup
     Changes are kept as a keyed change log ordered by source commit time and
     feed position, so the resolved table does not depend on batch splits.
     """
-    rows = cdc.routed(cdc.object_record_rows(stream_topic(spark, source)))
+    rows = cdc.routed(cdc.object_record_rows(stream_topic(spark, source, paths.files_per_batch)))
     rows = rows.where(F.col("table").isin(list(tables))).select(*CHANGE_LOG_COLUMNS)
     table = KeyedTable(paths.output, ["table", "payload_id"], CHANGE_ORDER)
 
@@ -146,6 +147,7 @@ class HeaderPaths:
     rejects: str
     checkpoint: str
     flags: str | None = None
+    files_per_batch: int | None = None
 
 
 def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths, province: DataFrame,
@@ -157,7 +159,7 @@ def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths, provi
     Status rows are recorded before enrichment, in the batch's own partition,
     so a replay reads the same history and gives the same flags.
     """
-    trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source)))
+    trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source, paths.files_per_batch)))
     parsed = decode.parse_headers(trade)
     status = KeyedTable(paths.status, ["user_id"])
     published = KeyedTable(paths.published, ["id", "arrival"])
@@ -194,12 +196,12 @@ def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths, provi
 
 def published_headers(spark: SparkSession, path: str) -> DataFrame:
     """Enriched headers as published, one row per id."""
-    return cdc.latest_by_key(spark.read.parquet(path).drop(BATCH, "arrival"), ["id"], [])
+    return cdc.latest_by_key(KeyedTable(path, ["id"]).changes(spark).drop(BATCH, "arrival"), ["id"], [])
 
 
 def order_line_job(spark: SparkSession, source: str, paths: HeaderPaths, sku: DataFrame) -> DataFrame:
     """Decode order lines, attach the SKU view and publish ``dwd_order_detail``; bad rows to rejects."""
-    trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source)))
+    trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source, paths.files_per_batch)))
     parsed = decode.parse_lines(trade)
     published = KeyedTable(paths.published, ["id", "arrival"])
     rejects = KeyedTable(paths.rejects, ["partition", "offset", "pos"])
@@ -222,5 +224,5 @@ def order_line_job(spark: SparkSession, source: str, paths: HeaderPaths, sku: Da
 
 def published_lines(spark: SparkSession, path: str) -> DataFrame:
     """Enriched lines as published: the latest version of each id."""
-    rows = spark.read.parquet(path).drop(BATCH, "arrival")
+    rows = KeyedTable(path, ["id"]).changes(spark).drop(BATCH, "arrival")
     return cdc.latest_by_key(rows, ["id"], CHANGE_ORDER).drop(*[c for c in CHANGE_ORDER if c != "timestamp"])
