@@ -49,3 +49,43 @@ def allocate(wide: DataFrame, whole_units: bool = False) -> DataFrame:
     amount = F.when(closing, to_cents(F.col("final_total_amount")) - earlier_shares).otherwise(F.col("share_cents"))
     return (df.withColumn("final_detail_amount", from_cents(amount))
             .drop("gross_cents", "share_cents"))
+
+
+def allocate_after(new_rows: DataFrame, prior: DataFrame) -> DataFrame:
+    """Allocate newly arrived lines, continuing each order from the lines already allocated.
+
+    ``prior`` has one row per order seen before: ``prior_gross_cents``,
+    ``prior_share_cents``, ``prior_lines`` and ``prior_closed``.  New lines
+    are taken in id order after the earlier ones; the closing line is the
+    first at which the running gross (earlier plus new) reaches the original
+    total, unless the order already closed.  With no prior rows this is
+    exactly :func:`allocate`.  Adds ``gross_cents``, ``share_cents`` and
+    ``is_closing`` for the next micro-batch.
+    """
+    df = with_line_share(new_rows).join(prior, "order_id", "left")
+    zero = F.lit(0).cast(CENTS)
+    prior_gross = F.coalesce(F.col("prior_gross_cents").cast(CENTS), zero)
+    prior_shares = F.coalesce(F.col("prior_share_cents").cast(CENTS), zero)
+    prior_lines = F.coalesce(F.col("prior_lines"), F.lit(0))
+    prior_closed = F.coalesce(F.col("prior_closed"), F.lit(False))
+    w = Window.partitionBy("order_id").orderBy("order_detail_id")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    original = to_cents(F.col("original_total_amount"))
+    running = prior_gross + F.sum("gross_cents").over(upto)
+    in_batch_before = F.sum("gross_cents").over(before)
+    previous = F.when(in_batch_before.isNull() & (prior_lines == 0), F.lit(None).cast(CENTS)) \
+        .otherwise(prior_gross + F.coalesce(in_batch_before, zero))
+    earlier_shares = prior_shares + F.coalesce(F.sum("share_cents").over(before), zero)
+    closing = ~prior_closed & (running == original) & (previous.isNull() | (previous != original))
+    amount = F.when(closing, to_cents(F.col("final_total_amount")) - earlier_shares).otherwise(F.col("share_cents"))
+    return (df.withColumn("is_closing", closing)
+            .withColumn("final_detail_amount", from_cents(amount))
+            .drop("prior_gross_cents", "prior_share_cents", "prior_lines", "prior_closed"))
+
+
+def allocation_state(allocated: DataFrame) -> DataFrame:
+    """Per-order running totals of lines already allocated, the input ``prior`` of :func:`allocate_after`."""
+    return allocated.groupBy("order_id").agg(
+        F.sum("gross_cents").alias("prior_gross_cents"), F.sum("share_cents").alias("prior_share_cents"),
+        F.count(F.lit(1)).alias("prior_lines"), F.max("is_closing").alias("prior_closed"))

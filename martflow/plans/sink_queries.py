@@ -258,9 +258,13 @@ def order_wide_buffered_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    """Allocated amounts from the stateful streaming allocation."""
-    return _run_wide(spark, folder, layers.WINDOW_JOIN_SECONDS).select("order_detail_id", "order_id",
-                                                                       "final_detail_amount")
+    """Allocated amounts from per-order streaming state with an event-time timeout."""
+    _, hp = _run_headers(spark, folder)
+    _, lp = _run_lines(spark, folder)
+    root = fresh_path(spark, "stream-allocation")
+    out = wide.stateful_allocation_job(spark, hp.published, lp.published, f"{root}/table", f"{root}/checkpoint",
+                                       tolerance_seconds=layers.WINDOW_JOIN_SECONDS)
+    return out.select("order_detail_id", "order_id", "final_detail_amount")
 
 
 def brand_amount_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,3 +56,18 @@ def test_complete_orders_sum_to_paid_total(spark, sf001):
     complete = per_order.where("gross = original")
     assert complete.count() > 0
     assert complete.where("allocated <> final").count() == 0
+
+
+def test_allocation_continues_across_batches(spark):
+    from martflow.operators.allocation import allocate_after, allocation_state
+    df = _order(spark, "120", "100", ["40", "40", "40"])
+    empty = spark.createDataFrame([], "order_id long, prior_gross_cents decimal(38,0), "
+                                      "prior_share_cents decimal(38,0), prior_lines long, prior_closed boolean")
+    first = allocate_after(df.where("order_detail_id < 102"), empty)
+    second = allocate_after(df.where("order_detail_id = 102"), allocation_state(first))
+    got = {r["order_detail_id"]: str(r["final_detail_amount"]) for r in first.unionByName(second).collect()}
+    assert got == {100: "33.33", 101: "33.33", 102: "33.34"}
+    late_first = allocate_after(df.where("order_detail_id <> 101"), empty)
+    late = allocate_after(df.where("order_detail_id = 101"), allocation_state(late_first))
+    amounts = [r["final_detail_amount"] for r in late_first.unionByName(late).collect()]
+    assert sum(amounts) == Decimal("100.00")

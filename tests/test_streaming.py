@@ -110,3 +110,9 @@ def test_brand_deltas_committed_once(spark, sf001):
 def test_join_dedup_keeps_each_pair_once(spark, sf001):
     pairs = sinkq.stream_join_dedup(spark, sf001)
     assert pairs.count() == pairs.distinct().count() > 0
+
+
+def test_stateful_allocation_equals_batch(spark, sf001):
+    streamed = sinkq.stream_allocation(spark, sf001)
+    batch = layers.Warehouse(spark, sf001).wide_rows().select("order_detail_id", "order_id", "final_detail_amount")
+    assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
