@@ -104,7 +104,7 @@ def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
 def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     """Commit brand deltas per batch with their positions; one batch is written twice."""
     wh = layers.Warehouse(spark, folder)
-    wide_rows = wh.wide_rows()
+    wide_rows = wh.wide_rows().persist()
     table = ExactlyOnceTable(fresh_path(spark, "tm-amount"))
     cut = F.col("create_time") < F.to_timestamp(F.lit("2026-03-09 00:00:00"))
     batches = [wide_rows.where(cut), wide_rows.where(~cut)]
@@ -114,6 +114,7 @@ def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     replay = batches[1]
     table.commit(metrics.brand_window_deltas(replay),
                  replay.agg(F.max("create_time").alias("through_create_time"), F.count(F.lit(1)).alias("rows")), 1)
+    wide_rows.unpersist()
     return (table.rows(spark).groupBy("stat_time", "tm_id", "tm_name")
             .agg(F.sum("amount").cast("decimal(18,2)").alias("amount")))
 
