@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martflow.functions.json import utc_timestamp
+
 AMOUNT = "decimal(38,2)"
 
 
@@ -52,9 +54,9 @@ def brand_window_deltas(wide: DataFrame, window: str = "3 seconds") -> DataFrame
 
 
 def brand_amount_range(deltas: DataFrame, start: str, end: str) -> DataFrame:
-    """Re-sum window deltas per (brand id, name) with ``start <= stat_time <= end``."""
-    in_range = (F.col("stat_time") >= F.to_timestamp(F.lit(start))) & \
-               (F.col("stat_time") <= F.to_timestamp(F.lit(end)))
+    """Re-sum window deltas per (brand id, name) with ``start <= stat_time <= end`` (UTC 'yyyy-MM-dd HH:mm:ss')."""
+    in_range = (F.col("stat_time") >= utc_timestamp(F.lit(start))) & \
+               (F.col("stat_time") <= utc_timestamp(F.lit(end)))
     return (deltas.where(in_range).groupBy("tm_id", "tm_name")
             .agg(F.sum("amount").cast(AMOUNT).alias("amount")))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.json import utc_timestamp
 from martflow.operators import cdc, dimensions, metrics, orders
 from martflow.operators.cdc import CHANGE_ORDER, DIMENSION_TABLES
 from martflow.plans import layers
@@ -106,7 +107,7 @@ def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
     wh = layers.Warehouse(spark, folder)
     wide_rows = wh.wide_rows().persist()
     table = ExactlyOnceTable(fresh_path(spark, "tm-amount"))
-    cut = F.col("create_time") < F.to_timestamp(F.lit("2026-03-09 00:00:00"))
+    cut = F.col("create_time") < utc_timestamp(F.lit("2026-03-09 00:00:00"))
     batches = [wide_rows.where(cut), wide_rows.where(~cut)]
     for batch_id, rows in enumerate(batches):
         positions = rows.agg(F.max("create_time").alias("through_create_time"), F.count(F.lit(1)).alias("rows"))

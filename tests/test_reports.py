@@ -74,3 +74,13 @@ def test_today_vs_yesterday_keeps_missing_hours_null(spark, sf001):
     assert rows and all(r["today"] is not None or r["yesterday"] is not None for r in rows)
     filled = metrics.hour_series_filled(spark, reportq.today_vs_yesterday(spark, sf001, day="2026-03-05")).collect()
     assert len(filled) == 24
+
+
+def test_range_bounds_do_not_depend_on_session_zone(spark, sf001):
+    utc_rows = sorted(tuple(r) for r in reportq.brand_amount_range(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(tuple(r) for r in reportq.brand_amount_range(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc_rows
