@@ -317,3 +317,15 @@ def stream_join_dedup(spark: SparkSession, folder: str, length: str = "24 second
     paths = _job_paths(spark, "join-dedup")
     run_available(unique.writeStream.format("parquet"), paths.checkpoint, path=paths.output)
     return spark.read.parquet(paths.output).select("order_id", "order_detail_id")
+
+
+def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the log routing job, stop, and start it again on the same checkpoint.
+
+    The second run resumes from the committed source position, so it adds
+    nothing: the output equals one uninterrupted run.
+    """
+    paths = _job_paths(spark, "resume")
+    source = layers.topic_path(folder, layers.APP_LOG)
+    jobs.log_route_job(spark, source, paths)
+    return jobs.log_route_job(spark, source, paths)
