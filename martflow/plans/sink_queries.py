@@ -196,20 +196,28 @@ def _header_paths(spark: SparkSession, name: str) -> HeaderPaths:
                        f"{root}/flags")
 
 
-def _run_headers(spark: SparkSession, folder: str) -> tuple[DataFrame, HeaderPaths]:
-    catalog = layers.topic_path(folder, layers.CATALOG)
-    province = jobs.province_dim_job(spark, catalog, _job_paths(spark, "province-dim"))
-    user = jobs.user_dim_job(spark, catalog, _job_paths(spark, "user-dim"))
+def _run_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """One streaming upsert of all six dimensions; the resolved rows feed header and line enrichment."""
+    table = jobs.dimension_job(spark, layers.topic_path(folder, layers.CATALOG), _job_paths(spark, "dimensions"),
+                               DIMENSION_TABLES)
+    return dimensions.resolve(jobs.dimension_rows(spark, table))
+
+
+def _run_headers(spark: SparkSession, folder: str, resolved: DataFrame | None = None
+                 ) -> tuple[DataFrame, HeaderPaths]:
+    resolved = resolved if resolved is not None else _run_dimensions(spark, folder)
     paths = _header_paths(spark, "order-header")
-    out = jobs.order_header_job(spark, layers.topic_path(folder, layers.TRADE), paths, province, user)
+    out = jobs.order_header_job(spark, layers.topic_path(folder, layers.TRADE), paths,
+                                dimensions.provinces(resolved), dimensions.users(resolved))
     return out, paths
 
 
-def _run_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, HeaderPaths]:
-    view = jobs.dim_refresh_job(spark, layers.topic_path(folder, layers.CATALOG), _job_paths(spark, "dim-refresh"),
-                                fresh_path(spark, "sku-view"))
+def _run_lines(spark: SparkSession, folder: str, resolved: DataFrame | None = None
+               ) -> tuple[DataFrame, HeaderPaths]:
+    resolved = resolved if resolved is not None else _run_dimensions(spark, folder)
     paths = _header_paths(spark, "order-line")
-    out = jobs.order_line_job(spark, layers.topic_path(folder, layers.TRADE), paths, view)
+    out = jobs.order_line_job(spark, layers.topic_path(folder, layers.TRADE), paths,
+                              dimensions.sku_view(resolved, "left"))
     return out, paths
 
 
@@ -228,11 +236,10 @@ def order_header_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_first_order(spark: SparkSession, folder: str) -> DataFrame:
     """First-order flags computed across micro-batches from the recorded user status."""
-    catalog = layers.topic_path(folder, layers.CATALOG)
+    resolved = _run_dimensions(spark, folder)
     paths = _header_paths(spark, "first-order")
-    province = jobs.province_dim_job(spark, catalog, _job_paths(spark, "province-dim"))
-    user = jobs.user_dim_job(spark, catalog, _job_paths(spark, "user-dim"))
-    jobs.order_header_job(spark, layers.topic_path(folder, layers.TRADE), paths, province, user)
+    jobs.order_header_job(spark, layers.topic_path(folder, layers.TRADE), paths, dimensions.provinces(resolved),
+                          dimensions.users(resolved))
     return KeyedTable(paths.flags, ["id"]).read(spark).select("id", "user_id", "is_first_order")
 
 
@@ -242,8 +249,9 @@ def order_line_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_wide(spark: SparkSession, folder: str, tolerance_seconds: int) -> DataFrame:
-    _, hp = _run_headers(spark, folder)
-    _, lp = _run_lines(spark, folder)
+    resolved = _run_dimensions(spark, folder)
+    _, hp = _run_headers(spark, folder, resolved)
+    _, lp = _run_lines(spark, folder, resolved)
     root = fresh_path(spark, f"order-wide-{tolerance_seconds}")
     return wide.order_wide_job(spark, hp.published, lp.published, f"{root}/table", f"{root}/topics",
                                f"{root}/checkpoint", tolerance_seconds=tolerance_seconds)
@@ -261,8 +269,9 @@ def order_wide_buffered_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated amounts from per-order streaming state with an event-time timeout."""
-    _, hp = _run_headers(spark, folder)
-    _, lp = _run_lines(spark, folder)
+    resolved = _run_dimensions(spark, folder)
+    _, hp = _run_headers(spark, folder, resolved)
+    _, lp = _run_lines(spark, folder, resolved)
     root = fresh_path(spark, "stream-allocation")
     out = wide.stateful_allocation_job(spark, hp.published, lp.published, f"{root}/table", f"{root}/checkpoint",
                                        tolerance_seconds=layers.WINDOW_JOIN_SECONDS)
