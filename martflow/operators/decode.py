@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from martflow.functions.json import lenient_decimal, lenient_long
 from martflow.functions.json import utc_timestamp
 from martflow.functions.time import date_from_text, hour_from_text
-from martflow.operators.cdc import CHANGE_ORDER, latest_by_key
-from martflow.schemas import (CATEGORY3_DDL, ORDER_DETAIL_DDL, ORDER_INFO_DDL, PROVINCE_DDL, SKU_DDL, SPU_DDL,
-                              TRADEMARK_DDL, USER_INFO_DDL)
+from martflow.operators.cdc import CHANGE_ORDER
+from martflow.schemas import (CATEGORY3_DDL, PROVINCE_DDL, SKU_DDL, SPU_DDL, TRADEMARK_DDL,
+                              USER_INFO_DDL)
 
 SOURCE_COLUMNS = ["partition", "offset", "pos", "source_ms", "timestamp"]
 

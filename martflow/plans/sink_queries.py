@@ -15,7 +15,7 @@ from martflow.operators.cdc import CHANGE_ORDER, DIMENSION_TABLES
 from martflow.plans import layers
 from martflow.schemas import WIDE_COLUMNS, WIDE_DDL
 from martflow.session import fresh_path
-from martflow.sinks.files import (BATCH, ExactlyOnceTable, KeyedTable, read_json_topic, read_routed_topics,
+from martflow.sinks.files import (ExactlyOnceTable, KeyedTable, read_json_topic, read_routed_topics,
                                   write_json_topic, write_partitioned, write_routed_topics)
 from martflow.streaming import jobs, wide
 from martflow.streaming.jobs import HeaderPaths, JobPaths

@@ -25,11 +25,6 @@ ARRAY_ENVELOPE_DDL = "data array<string>, es string, `table` string, type string
 # Single-object record of the user and catalog change feed.
 OBJECT_RECORD_DDL = "`table` string, type string, ts string, data string"
 
-ORDER_INFO_DDL = ("id string, user_id string, province_id string, order_status string, "
-                  "final_total_amount string, benefit_reduce_amount string, original_total_amount string, "
-                  "feight_fee string, expire_time string, create_time string, operate_time string")
-ORDER_DETAIL_DDL = ("id string, order_id string, sku_id string, sku_name string, order_price string, "
-                    "sku_num string, create_time string")
 USER_INFO_DDL = "id string, user_level string, birthday string, gender string"
 PROVINCE_DDL = "id string, name string, area_code string, iso_code string"
 SKU_DDL = ("id string, spu_id string, price string, sku_name string, tm_id string, category3_id string, "

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from martflow.functions.time import utc_date
 from martflow.operators import cdc, decode, dimensions, logs, orders
-from martflow.operators.cdc import CHANGE_ORDER, DIMENSION_TABLES
+from martflow.operators.cdc import CHANGE_ORDER
 from martflow.schemas import COMMON_FIELDS
-from martflow.sinks.files import BATCH, ExactlyOnceTable, KeyedTable
+from martflow.sinks.files import BATCH, KeyedTable
 from martflow.sources.topics import stream_topic
 from martflow.streaming.runner import for_each_batch, run_available
 

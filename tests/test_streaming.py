@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators import dimensions
 from martflow.plans import layers
 from martflow.plans import log_queries as logq
 from martflow.plans import sink_queries as sinkq
 from martflow.schemas import TOPIC_RECORD
-from martflow.streaming import jobs, wide
+from martflow.streaming import jobs
 from martflow.streaming.jobs import HeaderPaths, JobPaths
 
 
