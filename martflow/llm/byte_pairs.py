@@ -31,7 +31,7 @@ LATIN_PIECES = re.compile(SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{LETT
                           .replace(r"\p{L}", f"[{LETTERS}]").replace(r"\p{N}", "[0-9]"))
 ALL_PIECES = regex.compile(SPLIT_PATTERN)
 NO_PAIR = np.iinfo(np.int64).max
-CACHED_PIECES = 800_000
+CACHED_PIECES = 200_000
 CELLS = 1 << 20
 
 
@@ -171,12 +171,14 @@ def token_ids(spark: SparkSession, codec: BytePairCodec, text: str | Column) ->
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        texts = column.to_pylist()
-        packed = [ids for part in slices(texts) for ids in shared.value.encode_packed([t or "" for t in part])]
+        packed = []
+        for start in range(0, len(column), 1000):
+            for part in slices(column[start:start + 1000].to_pylist()):
+                packed += shared.value.encode_packed([t or "" for t in part])
         ends = np.cumsum([0, *(len(p) // 4 for p in packed)])
         values = pa.array(np.frombuffer(b"".join(packed), "<i4"))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values,
-                                        mask=pa.array([t is None for t in texts], pa.bool_()))
+                                        mask=column.is_null())
 
     return encode.asNondeterministic()(text)  # so that a plan which uses the ids twice makes them once
 
