@@ -116,12 +116,12 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints as all pairs within ``max_bits`` would.
 
     ``prints`` has one column with each fingerprint once.  The 64 bits are cut
-    into ``max_bits`` blocks and some more; every linked pair agrees in that many
+    into ``max_bits`` blocks and two or more others; every linked pair agrees in that many
     more blocks, so each choice of them is one key.  More blocks give longer keys
     for larger inputs, so that a key keeps few fingerprints; the result is the same.
     """
     column, rows = prints.columns[0], prints.count()
-    blocks = next((b for b in range(max_bits + 1, 2 * max_bits) if rows / 2 ** (64 * (b - max_bits) / b) <= 16),
+    blocks = next((b for b in range(max_bits + 2, 2 * max_bits) if rows / 2 ** (64 * (b - max_bits) / b) <= 16),
                   2 * max_bits)
     cuts = [64 * i // blocks for i in range(blocks + 1)]
     bits = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
