@@ -35,8 +35,8 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs, counts = np.unique(np.concatenate([_pairs(t) for t in _arrays(batch)] or [np.zeros(0, np.int64)]),
+    for batch, start in ((b, at) for b in batches for at in range(0, b.num_rows, 1000)):
+        pairs, counts = np.unique(np.concatenate([_pairs(t) for t in _arrays(batch.slice(start, 1000))]),
                                   return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts.astype(np.int64))], ["pair", "n"])
 
