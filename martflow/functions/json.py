@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
 
-INTEGER_TEXT = r"^-?[0-9]{1,18}$"
-DECIMAL_TEXT = r"^-?[0-9]{1,16}(\.[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+$"
+#: Large JSON numbers reach the check with an exponent, as in 1.23456789E7.
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 MONEY = "decimal(18,2)"
 
 
@@ -34,8 +35,18 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def is_json_object(value: Column) -> Column:
+    """True when the text is one JSON object and nothing else, whatever its members hold.
+
+    Inside array brackets, text that trails the object makes the whole invalid or adds a second element.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    first = F.try_variant_get(alone, "$[0]", "map<string,variant>")
+    return first.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+
+
 def lenient_long(text: Column) -> Column:
-    """Integer written as a JSON number or a digit string; null otherwise."""
+    """64-bit integer written as a JSON number or a digit string; null otherwise."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 

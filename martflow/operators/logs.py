@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.json import is_object, lenient_long, parse_object
+from martflow.functions.json import is_json_object, lenient_long, parse_object
 from martflow.functions.time import utc_date_from_millis, utc_hour_from_millis
 from martflow.schemas import APP_LOG_DDL, COMMON_FIELDS
 
@@ -21,7 +21,7 @@ def parse_app_log(records: DataFrame) -> DataFrame:
     parsed = records.withColumn("_j", parse_object(F.col("value"), APP_LOG_DDL))
     return parsed.select(
         "topic", "partition", "offset", "timestamp", "value",
-        is_object(F.col("_j")).alias("is_object"),
+        is_json_object(F.col("value")).alias("is_object"),
         F.col("_j.start").alias("start"),
         F.col("_j.ts").alias("ts_text"),
         lenient_long(F.col("_j.ts")).alias("ts"),

@@ -114,7 +114,8 @@ class Warehouse:
 
     @cached_property
     def provinces(self) -> DataFrame:
-        return dimensions.provinces(self.dimensions)
+        """Provinces are few, so they are resolved apart from the large dimensions and can be broadcast."""
+        return dimensions.provinces(dimensions.resolve(self.catalog_routed.where(F.col("table") == "base_province")))
 
     @cached_property
     def users(self) -> DataFrame:

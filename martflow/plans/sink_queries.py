@@ -6,6 +6,8 @@ run never reads or overwrites another run's output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,7 @@ from martflow.operators.cdc import CHANGE_ORDER, DIMENSION_TABLES
 from martflow.plans import layers
 from martflow.schemas import WIDE_COLUMNS, WIDE_DDL
 from martflow.session import fresh_path
-from martflow.sinks.files import (ExactlyOnceTable, KeyedTable, read_json_topic, read_routed_topics,
-                                  write_json_topic, write_partitioned, write_routed_topics)
+from martflow.sinks.files import (ExactlyOnceTable, KeyedTable, read_json_topic, write_json_topic, write_partitioned, write_routed_topics)
 from martflow.streaming import jobs, wide
 from martflow.streaming.jobs import HeaderPaths, JobPaths
 
@@ -39,7 +40,7 @@ def sink_topic_routed(spark: SparkSession, folder: str) -> DataFrame:
     wh = layers.Warehouse(spark, folder)
     root = fresh_path(spark, "ods")
     write_routed_topics(wh.routed_all.select("topic", "payload"), root)
-    return read_routed_topics(spark, root).select("topic", "payload")
+    return spark.read.schema("payload string, topic string").parquet(root).select("topic", "payload")
 
 
 def _dimension_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +81,7 @@ def sink_daily_append(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "dau")
     first = wh.daily_first_launch.select("log_date", "mid", "log_hour", "ts")
     write_partitioned(first, path, ["log_date"])
-    return spark.read.parquet(path).select("log_date", "mid", "log_hour", "ts")
+    return spark.read.schema(first.schema).parquet(path).select(*first.columns)
 
 
 def sink_daily_keyed(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,8 +99,9 @@ def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append wide rows to the analytic order table partitioned by create_date and read it back."""
     wh = layers.Warehouse(spark, folder)
     path = fresh_path(spark, "order-wide")
-    write_partitioned(wh.wide_rows(), path, ["create_date"])
-    return spark.read.parquet(path).select(*WIDE_COLUMNS)
+    rows = wh.wide_rows().select(*WIDE_COLUMNS)
+    write_partitioned(rows, path, ["create_date"])
+    return spark.read.schema(rows.schema).parquet(path).select(*WIDE_COLUMNS)
 
 
 def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,28 +198,28 @@ def _header_paths(spark: SparkSession, name: str) -> HeaderPaths:
                        f"{root}/flags")
 
 
-def _run_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """One streaming upsert of all six dimensions; the resolved rows feed header and line enrichment."""
+def _run_dimensions(spark: SparkSession, folder: str) -> Callable[[], DataFrame]:
+    """One streaming upsert of all six dimensions; the result reads the rows as they are when it is called."""
     table = jobs.dimension_job(spark, layers.topic_path(folder, layers.CATALOG), _job_paths(spark, "dimensions"),
                                DIMENSION_TABLES)
-    return dimensions.resolve(jobs.dimension_rows(spark, table))
+    return lambda: dimensions.resolve(jobs.dimension_rows(spark, table))
 
 
-def _run_headers(spark: SparkSession, folder: str, resolved: DataFrame | None = None
+def _run_headers(spark: SparkSession, folder: str, resolved: Callable[[], DataFrame] | None = None
                  ) -> tuple[DataFrame, HeaderPaths]:
     resolved = resolved if resolved is not None else _run_dimensions(spark, folder)
     paths = _header_paths(spark, "order-header")
     out = jobs.order_header_job(spark, layers.topic_path(folder, layers.TRADE), paths,
-                                dimensions.provinces(resolved), dimensions.users(resolved))
+                                lambda: dimensions.provinces(resolved()), lambda: dimensions.users(resolved()))
     return out, paths
 
 
-def _run_lines(spark: SparkSession, folder: str, resolved: DataFrame | None = None
+def _run_lines(spark: SparkSession, folder: str, resolved: Callable[[], DataFrame] | None = None
                ) -> tuple[DataFrame, HeaderPaths]:
     resolved = resolved if resolved is not None else _run_dimensions(spark, folder)
     paths = _header_paths(spark, "order-line")
     out = jobs.order_line_job(spark, layers.topic_path(folder, layers.TRADE), paths,
-                              dimensions.sku_view(resolved, "left"))
+                              lambda: dimensions.sku_view(resolved(), "left"))
     return out, paths
 
 
@@ -238,8 +240,8 @@ def stream_first_order(spark: SparkSession, folder: str) -> DataFrame:
     """First-order flags computed across micro-batches from the recorded user status."""
     resolved = _run_dimensions(spark, folder)
     paths = _header_paths(spark, "first-order")
-    jobs.order_header_job(spark, layers.topic_path(folder, layers.TRADE), paths, dimensions.provinces(resolved),
-                          dimensions.users(resolved))
+    jobs.order_header_job(spark, layers.topic_path(folder, layers.TRADE), paths,
+                          lambda: dimensions.provinces(resolved()), lambda: dimensions.users(resolved()))
     return KeyedTable(paths.flags, ["id"]).read(spark).select("id", "user_id", "is_first_order")
 
 
@@ -284,16 +286,16 @@ def brand_amount_job(spark: SparkSession, folder: str) -> DataFrame:
     root = fresh_path(spark, "brand-amount")
     staged = f"{root}/wide"
     wide_path_rows.write.parquet(staged)
-    table = ExactlyOnceTable(f"{root}/tm_amount")
-    stream = spark.readStream.schema(spark.read.parquet(staged).schema).parquet(staged) \
+    table = ExactlyOnceTable(f"{root}/tm_amount", f"stat_time timestamp, tm_id long, tm_name string, amount {metrics.AMOUNT}")
+    stream = spark.readStream.schema(wide_path_rows.schema).parquet(staged) \
         .withColumn("_file", F.input_file_name())
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         table.commit(metrics.brand_window_deltas(batch), batch.select(F.col("_file").alias("file")).distinct(),
                      batch_id)
 
-    from martflow.streaming.runner import run_available
-    run_available(stream.writeStream.foreachBatch(commit), f"{root}/checkpoint")
+    from martflow.streaming.runner import run
+    run(stream.writeStream.foreachBatch(commit), f"{root}/checkpoint")
     return (table.rows(spark).groupBy("stat_time", "tm_id", "tm_name")
             .agg(F.sum("amount").cast("decimal(18,2)").alias("amount")))
 
@@ -309,22 +311,25 @@ def stream_join_dedup(spark: SparkSession, folder: str, length: str = "24 second
     """
     from martflow.operators import decode
     from martflow.sources.topics import stream_topic
-    from martflow.streaming.runner import run_available
+    from martflow.streaming.runner import run
     trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, layers.topic_path(folder, layers.TRADE))))
     h = (decode.parse_headers(trade).where(F.col("reason").isNull())
          .select(F.col("id").alias("order_id"), F.col("timestamp").alias("h_arrival"))
          .withWatermark("h_arrival", retention)
-         .select("order_id", F.window("h_arrival", length, slide).alias("h_window")))
+         .select("order_id", F.unix_micros("h_arrival").alias("h_at"),
+                 F.window("h_arrival", length, slide).alias("h_window")))
     ln = (decode.parse_lines(trade).where(F.col("reason").isNull())
           .select(F.col("id").alias("order_detail_id"), F.col("order_id").alias("l_order_id"),
                   F.col("timestamp").alias("l_arrival"))
           .withWatermark("l_arrival", retention)
-          .select("order_detail_id", "l_order_id", F.window("l_arrival", length, slide).alias("l_window")))
-    pairs = h.join(ln, (F.col("order_id") == F.col("l_order_id")) & (F.col("h_window") == F.col("l_window")))
+          .select("order_detail_id", "l_order_id", F.unix_micros("l_arrival").alias("l_at"),
+                  F.window("l_arrival", length, slide).alias("l_window")))
+    near = F.abs(F.col("h_at") - F.col("l_at")) <= layers.WINDOW_JOIN_SECONDS * 1_000_000
+    pairs = h.join(ln, (F.col("order_id") == F.col("l_order_id")) & (F.col("h_window") == F.col("l_window")) & near)
     unique = pairs.select("order_id", "order_detail_id", "l_window").dropDuplicatesWithinWatermark(
         ["order_id", "order_detail_id"])
     paths = _job_paths(spark, "join-dedup")
-    run_available(unique.writeStream.format("parquet"), paths.checkpoint, path=paths.output)
+    run(unique.writeStream.format("parquet"), paths.checkpoint, path=paths.output)
     return spark.read.parquet(paths.output).select("order_id", "order_detail_id")
 
 

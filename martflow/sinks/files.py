@@ -124,8 +124,10 @@ class ExactlyOnceTable:
     replayed batch id replaces its partition instead of adding to it.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, row_ddl: str | None = None):
+        """``row_ddl`` declares the rows, so that a table without any reads back as empty."""
         self.path = path.rstrip("/")
+        self.schema = f"{row_ddl}, _kind string, _position string, {BATCH} long" if row_ddl else None
 
     def commit(self, rows: DataFrame, positions: DataFrame, batch_id: int) -> None:
         data = rows.withColumn("_kind", F.lit("row")).withColumn("_position", F.lit(None).cast("string"))
@@ -137,8 +139,11 @@ class ExactlyOnceTable:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.path))
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).where(F.col("_kind") == "row").drop("_kind", "_position", BATCH)
+        return self._stored(spark).where(F.col("_kind") == "row").drop("_kind", "_position", BATCH)
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path) if self.schema else spark.read.parquet(self.path)
 
     def positions(self, spark: SparkSession) -> DataFrame:
-        return (spark.read.parquet(self.path).where(F.col("_kind") == "position")
+        return (self._stored(spark).where(F.col("_kind") == "position")
                 .select(BATCH, "_position"))

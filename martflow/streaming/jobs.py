@@ -14,6 +14,8 @@ All paths are arguments: a job owns its output and checkpoint folders.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,24 +27,30 @@ from martflow.operators.cdc import CHANGE_ORDER
 from martflow.schemas import COMMON_FIELDS
 from martflow.sinks.files import BATCH, KeyedTable
 from martflow.sources.topics import stream_topic
-from martflow.streaming.runner import for_each_batch, run_available
+from martflow.streaming.runner import for_each_batch, run
 
 CHANGE_LOG_COLUMNS = ["table", "op", "payload", "partition", "offset", "pos", "source_ms", "timestamp", "topic"]
 
 
 @dataclass
 class JobPaths:
-    """Output folder and checkpoint of one job; ``files_per_batch`` caps the landed files per micro-batch."""
+    """Output folder and checkpoint of one job; ``files_per_batch`` caps the landed files per micro-batch.
+
+    With ``processing_time`` (say ``"3 seconds"``) the job keeps running until it is stopped; without it,
+    the job ends with the available input.
+    """
     output: str
     checkpoint: str
     files_per_batch: int | None = None
+    processing_time: str | None = None
 
 
 def raw_log_archive_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
     """Keep every raw record unchanged, filed under its UTC arrival date (JSON lines, text files)."""
     s = stream_topic(spark, source, paths.files_per_batch).select(utc_date(F.col("timestamp")).alias("ingest_date"), "timestamp", "value")
-    run_available(s.writeStream.format("json").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-                  .partitionBy("ingest_date"), paths.checkpoint, path=paths.output)
+    run(s.writeStream.format("json").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+                  .partitionBy("ingest_date"), paths.checkpoint, path=paths.output,
+        processing_time=paths.processing_time)
     return spark.read.schema("timestamp timestamp, value string, ingest_date date") \
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(paths.output) \
         .select("ingest_date", "timestamp", "value")
@@ -52,8 +60,9 @@ def log_route_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFram
     """Split the app log into a startup topic and an event topic (one folder per kind)."""
     routed = logs.route_kind(logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch))).select(
         "kind", "partition", "offset", "timestamp", "value")
-    run_available(routed.writeStream.format("parquet").partitionBy("kind"), paths.checkpoint, path=paths.output)
-    return spark.read.parquet(paths.output).select("partition", "offset", "kind", "value")
+    run(routed.writeStream.format("parquet").partitionBy("kind"), paths.checkpoint, path=paths.output,
+        processing_time=paths.processing_time)
+    return spark.read.schema(routed.schema).parquet(paths.output).select("partition", "offset", "kind", "value")
 
 
 def change_route_job(spark: SparkSession, source: str, paths: JobPaths, array_envelopes: bool) -> DataFrame:
@@ -61,8 +70,9 @@ def change_route_job(spark: SparkSession, source: str, paths: JobPaths, array_en
     records = stream_topic(spark, source, paths.files_per_batch)
     rows = cdc.array_envelope_rows(records) if array_envelopes else cdc.object_record_rows(records)
     out = cdc.routed(rows).select(*CHANGE_LOG_COLUMNS)
-    run_available(out.writeStream.format("parquet").partitionBy("topic"), paths.checkpoint, path=paths.output)
-    return spark.read.parquet(paths.output)
+    run(out.writeStream.format("parquet").partitionBy("topic"), paths.checkpoint, path=paths.output,
+        processing_time=paths.processing_time)
+    return spark.read.schema(out.schema).parquet(paths.output)
 
 
 def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "36 hours") -> DataFrame:
@@ -88,7 +98,7 @@ def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "
                  .withColumn("_neg_offset", -F.col("offset")))
         table.write(keyed, batch_id, partition_by=["log_date"])
 
-    run_available(for_each_batch(agg.writeStream.outputMode("update"), commit), paths.checkpoint)
+    run(for_each_batch(agg.writeStream.outputMode("update"), commit), paths.checkpoint, processing_time=paths.processing_time)
     return (table.read(spark).drop("_neg_ts", "_neg_partition", "_neg_offset")
             .select("log_date", "mid", "log_hour", *[c for c in COMMON_FIELDS if c != "mid"], "ts"))
 
@@ -107,7 +117,7 @@ def dimension_job(spark: SparkSession, source: str, paths: JobPaths, tables: tup
         keyed = batch.withColumn("payload_id", F.get_json_object("payload", "$.id"))
         table.write(keyed, batch_id)
 
-    run_available(for_each_batch(rows.writeStream, commit), paths.checkpoint)
+    run(for_each_batch(rows.writeStream, commit), paths.checkpoint, processing_time=paths.processing_time)
     return table
 
 
@@ -120,12 +130,13 @@ def dim_refresh_job(spark: SparkSession, source: str, paths: JobPaths, view_path
     """Keep the five catalog dimensions current and publish the denormalized SKU view.
 
     The view is derived after the upserts of each run and written as a fresh
-    snapshot, never over the table being read.
+    snapshot below ``view_path``, never over one that is being read.
     """
+    snapshot = f"{view_path}/{uuid.uuid4().hex}"
     table = dimension_job(spark, source, paths,
                           ("spu_info", "base_trademark", "base_category3", "base_province", "sku_info"))
-    dimensions.sku_view(dimensions.resolve(dimension_rows(spark, table)), "left").write.mode("errorifexists").parquet(view_path)
-    return spark.read.parquet(view_path)
+    dimensions.sku_view(dimensions.resolve(dimension_rows(spark, table)), "left").write.parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def province_dim_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
@@ -148,14 +159,17 @@ class HeaderPaths:
     checkpoint: str
     flags: str | None = None
     files_per_batch: int | None = None
+    processing_time: str | None = None
 
 
-def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths, province: DataFrame,
-                     user: DataFrame) -> DataFrame:
+def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths,
+                     province: Callable[[], DataFrame], user: Callable[[], DataFrame]) -> DataFrame:
     """Decode new orders, flag first orders across batches, enrich and publish ``dwd_order_info``.
 
-    A header is first when its user has no status row from a lower batch id
-    and it has the smallest (create_time, id) of its user in its batch.
+    A header is first when its user's status row from a lower batch id names
+    it or, without such a row, when it has the smallest (create_time, id) of
+    its user in its batch; a header that is delivered again keeps its flag.
+    ``province`` and ``user`` are called in every batch, so new entries are found.
     Status rows are recorded before enrichment, in the batch's own partition,
     so a replay reads the same history and gives the same flags.
     """
@@ -176,21 +190,24 @@ def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths, provi
             headers = cdc.latest_by_key(good, ["id"])
             flagged = orders.first_order_flags(headers)
             if status.exists(spark):
-                seen = status.changes(spark, before_batch=batch_id).select("user_id").distinct()
-                flagged = (flagged.join(seen.withColumn("_seen", F.lit(True)), "user_id", "left")
-                           .withColumn("is_first_order", F.col("is_first_order") & F.col("_seen").isNull())
-                           .drop("_seen"))
+                seen = status.changes(spark, before_batch=batch_id).groupBy("user_id").agg(
+                    F.min_by("order_id", BATCH).alias("_first_id"))
+                flagged = (flagged.join(seen, "user_id", "left")
+                           .withColumn("is_first_order", F.when(F.col("_first_id").isNull(), F.col("is_first_order"))
+                                       .otherwise(F.col("id") == F.col("_first_id")))
+                           .drop("_first_id"))
             flagged = flagged.persist()
-            status.write(orders.user_status_rows(flagged), batch_id)
+            status.write(flagged.where("is_first_order").select(
+                "user_id", F.lit(True).alias("is_consumed"), F.col("id").alias("order_id")), batch_id)
             if paths.flags:
                 KeyedTable(paths.flags, ["id"]).write(flagged.select("id", "user_id", "is_first_order"), batch_id)
-            enriched = orders.with_user(orders.with_province(flagged, province), user)
+            enriched = orders.with_user(orders.with_province(flagged, province()), user())
             published.write(enriched.join(arrivals, "id"), batch_id)
             flagged.unpersist()
         finally:
             batch.unpersist()
 
-    run_available(for_each_batch(parsed.writeStream, commit), paths.checkpoint)
+    run(for_each_batch(parsed.writeStream, commit), paths.checkpoint, processing_time=paths.processing_time)
     return published_headers(spark, paths.published)
 
 
@@ -199,8 +216,12 @@ def published_headers(spark: SparkSession, path: str) -> DataFrame:
     return cdc.latest_by_key(KeyedTable(path, ["id"]).changes(spark).drop(BATCH, "arrival"), ["id"], [])
 
 
-def order_line_job(spark: SparkSession, source: str, paths: HeaderPaths, sku: DataFrame) -> DataFrame:
-    """Decode order lines, attach the SKU view and publish ``dwd_order_detail``; bad rows to rejects."""
+def order_line_job(spark: SparkSession, source: str, paths: HeaderPaths,
+                   sku: Callable[[], DataFrame]) -> DataFrame:
+    """Decode order lines, attach the SKU view and publish ``dwd_order_detail``; bad rows to rejects.
+
+    ``sku`` is called in every batch, so new SKUs are found.
+    """
     trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source, paths.files_per_batch)))
     parsed = decode.parse_lines(trade)
     published = KeyedTable(paths.published, ["id", "arrival"])
@@ -213,12 +234,12 @@ def order_line_job(spark: SparkSession, source: str, paths: HeaderPaths, sku: Da
                 F.lit("trade_binlog").alias("source"), "partition", "offset", "pos", "payload",
                 F.concat(F.lit("order_detail: "), "reason").alias("reason")), batch_id)
             good = batch.where(F.col("reason").isNull()).drop("reason", "payload")
-            enriched = orders.with_sku(good, sku).withColumn("arrival", F.col("timestamp"))
+            enriched = orders.with_sku(good, sku()).withColumn("arrival", F.col("timestamp"))
             published.write(enriched, batch_id)
         finally:
             batch.unpersist()
 
-    run_available(for_each_batch(parsed.writeStream, commit), paths.checkpoint)
+    run(for_each_batch(parsed.writeStream, commit), paths.checkpoint, processing_time=paths.processing_time)
     return published_lines(spark, paths.published)
 
 

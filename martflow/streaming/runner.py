@@ -21,10 +21,13 @@ def start(writer: DataStreamWriter, checkpoint: str, name: str | None = None, pa
     return writer.start(path) if path else writer.start()
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-                  path: str | None = None) -> StreamingQuery:
-    """Process all available input, wait for the query to finish, re-raise its failure if any."""
-    q = start(writer, checkpoint, name, path)
+def run(writer: DataStreamWriter, checkpoint: str, name: str | None = None, path: str | None = None,
+        processing_time: str | None = None) -> StreamingQuery:
+    """Run a query until it ends, and re-raise its failure if any.
+
+    It ends with the available input or, with a ``processing_time`` trigger, when it is stopped.
+    """
+    q = start(writer, checkpoint, name, path, processing_time)
     q.awaitTermination()
     if q.exception():
         raise q.exception()

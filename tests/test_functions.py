@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
-from martflow.functions.json import lenient_decimal, lenient_long, member_json, utc_timestamp
+from martflow.functions.json import is_json_object, lenient_decimal, lenient_long, member_json, utc_timestamp
 from martflow.functions.labels import age_group, gender_name
 from martflow.functions.money import share_cents
 from martflow.functions.time import utc_date_from_millis, utc_hour_from_millis
@@ -65,3 +65,18 @@ def test_share_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame(rows, "g long, f long, o long")
     got = [int(r[0]) for r in df.select(share_cents(F.col("g"), F.col("f"), F.col("o"))).collect()]
     assert got == [3333, 833, 1, -1, 0]
+
+
+def test_long_ids_and_large_prices_survive(spark):
+    texts = spark.createDataFrame([('{"id":1234567890123456789,"price":12345678.90}',),
+                                   ('{"id":"12345678901234567890","price":"1.5"}',)], "value string")
+    parsed = texts.select(F.from_json("value", "id string, price string").alias("j"))
+    got = parsed.select(lenient_long(F.col("j.id")), lenient_decimal(F.col("j.price"))).collect()
+    assert [(r[0], str(r[1])) for r in got] == [(1234567890123456789, "12345678.90"), (None, "1.50")]
+
+
+def test_json_objects_are_told_from_other_text(spark):
+    cases = {'{"common":"x"}': True, ' {"a":1} ': True, '{"a":1} trailing': False, "{'a':1}": False, "[1]": False,
+             '{"a":1},{"b":2}': False, '{"a":': False, "": False, "7": False}
+    rows = spark.createDataFrame([(k,) for k in cases], "value string")
+    assert {r[0]: bool(r[1]) for r in rows.select("value", is_json_object(F.col("value"))).collect()} == cases

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from martflow.plans import change_queries as changeq
 from martflow.plans import layers
 from martflow.plans import log_queries as logq
 from martflow.plans import sink_queries as sinkq
 from martflow.schemas import TOPIC_RECORD
 from martflow.streaming import jobs
+from martflow.streaming.allocation_state import allocate_group
 from martflow.streaming.jobs import HeaderPaths, JobPaths
 
 
@@ -76,12 +79,16 @@ def test_first_order_across_batches(spark, topics, tmp_path):
     topics.write("trade_binlog", [(0, 1, "2026-03-09 11:00:00", {"data": [header(2, "2026-03-09 09:00:00")],
                                                                    "table": "order_info", "type": "INSERT"})])
     spark.read.parquet(f"{topics.root}/trade_binlog.parquet").write.mode("append").parquet(landed)
+    # The first header is delivered again, in a batch of its own.
+    topics.write("trade_binlog", [(0, 2, "2026-03-09 12:00:00", {"data": [header(1, "2026-03-09 10:00:00")],
+                                                                   "table": "order_info", "type": "INSERT"})])
+    spark.read.parquet(f"{topics.root}/trade_binlog.parquet").write.mode("append").parquet(landed)
     root = str(tmp_path / "hdr")
     paths = HeaderPaths(f"{root}/pub", f"{root}/status", f"{root}/rej", f"{root}/ckpt", f"{root}/flags",
                         files_per_batch=1)
     empty = spark.createDataFrame([], "id long, name string, area_code string, iso_code string")
     users = spark.createDataFrame([], "id long, age_group string, gender_name string")
-    jobs.order_header_job(spark, landed, paths, empty, users)
+    jobs.order_header_job(spark, landed, paths, lambda: empty, lambda: users)
     from martflow.sinks.files import KeyedTable
     flags = {r["id"]: r["is_first_order"] for r in KeyedTable(paths.flags, ["id"]).read(spark).collect()}
     assert flags == {1: True, 2: False}
@@ -107,7 +114,38 @@ def test_brand_deltas_committed_once(spark, sf001):
 
 def test_join_dedup_keeps_each_pair_once(spark, sf001):
     pairs = sinkq.stream_join_dedup(spark, sf001)
-    assert pairs.count() == pairs.distinct().count() > 0
+    batch = changeq.order_window_join(spark, sf001).select("order_id", "order_detail_id")
+    assert sorted(map(tuple, pairs.collect())) == sorted(map(tuple, batch.collect())) != []
+
+
+def test_zero_total_order_is_paid_once():
+    """An order whose goods cost nothing is closed by its first line; a line in a later batch gets nothing."""
+    class State:
+        exists, hasTimedOut, get = False, False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, at):
+            pass
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+    state, paid = State(), []
+    for line in (1, 2):
+        rows = pd.DataFrame({"order_detail_id": [line], "price_cents": [0], "sku_num": [1], "original_cents": [0],
+                             "final_cents": [500], "row": [""]})
+        for out in allocate_group(1000)((7,), iter([rows]), state):
+            paid += out["final_detail_cents"].tolist()
+    assert paid == [500, 0]
+
+
+def test_jobs_accept_empty_topics(spark, topics):
+    for job in (sinkq.sink_topic_routed, sinkq.sink_daily_append, sinkq.sink_jdbc_append, sinkq.log_route_job,
+                sinkq.canal_route_job, sinkq.maxwell_route_job, sinkq.order_wide_job, sinkq.brand_amount_job,
+                sinkq.stream_allocation, sinkq.stream_resume):
+        assert job(spark, topics.root).count() == 0, job.__name__
 
 
 def test_stateful_allocation_equals_batch(spark, sf001):
