@@ -136,10 +136,13 @@ def assemble(records: DataFrame) -> DataFrame:
 
     Records of other types, and records that belong to no capture, are left out.
     """
-    captures = records.where(F.col("type").isin("response", "revisit"))
-    beside = records.where(F.col("type").isin("request", "metadata") & F.col("concurrent_to").isNotNull())
-    nested = F.struct("record_id", "http", F.col("payload").cast("string").alias("text"))
-    beside = beside.groupBy(F.col("concurrent_to").alias("record_id")).agg(
-        *[F.collect_list(F.when(F.col("type") == kind, nested)).alias(name)
-          for kind, name in (("request", "requests"), ("metadata", "metadata"))])
-    return captures.drop("concurrent_to").join(beside, "record_id", "left")
+    is_capture = F.col("type").isin("response", "revisit")
+    beside = F.struct("record_id", "http", F.col("payload").cast("string").alias("text"))
+    whole = F.struct(*[c for c in records.columns if c != "concurrent_to"])
+    grouped = records.where(is_capture | F.col("type").isin("request", "metadata")) \
+        .groupBy(F.when(is_capture, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture")) \
+        .agg(F.collect_list(F.when(is_capture, whole)).alias("captures"),
+             *[F.collect_list(F.when(F.col("type") == kind, beside)).alias(name)
+               for kind, name in (("request", "requests"), ("metadata", "metadata"))])
+    return grouped.where("capture is not null").select(F.explode("captures").alias("c"), "requests", "metadata") \
+        .select("c.*", "requests", "metadata")
