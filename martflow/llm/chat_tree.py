@@ -16,6 +16,8 @@ from martflow.llm.tables import spread_join, written
 START, END = "<|im_start|>", "<|im_end|>\n"
 #: The role whose text is trained on.
 LEARNED_ROLE = "assistant"
+#: Nodes with their text are repeated fewer times to deal out those that very many conversations share.
+WIDE_SPREAD = 6
 
 
 def escape(text: Column) -> Column:
@@ -101,10 +103,11 @@ def read_conversations(nodes: DataFrame, members: DataFrame) -> DataFrame:
 
     ``turns`` are the parsed turns, and ``learned`` is the text under the loss mask, unescaped.
     """
-    paths = spread_join(members, nodes.select("node", "path"), "node", "conv_id") \
+    paths = spread_join(members, nodes.select("node", "path"), "node", "conv_id", spread=WIDE_SPREAD) \
         .select("conv_id", F.posexplode("path").alias("at", "node"))
     masked = F.substring("content", F.col("mask_start") + 1, F.col("mask_length"))
-    parts = spread_join(paths, nodes.select("node", "content", masked.alias("masked")), "node", "conv_id") \
+    parts = spread_join(paths, nodes.select("node", "content", masked.alias("masked")), "node", "conv_id",
+                        spread=WIDE_SPREAD) \
         .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("at", "content", "masked"))).alias("parts"))
     return parts.select("conv_id", F.concat_ws("", "parts.content").alias("formatted"),
                         F.concat_ws("", F.transform("parts.masked", unescape)).alias("learned")) \

@@ -31,17 +31,18 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def spread_join(rows: DataFrame, keyed: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def spread_join(rows: DataFrame, keyed: DataFrame, key: str, spread_by: str, how: str = "left",
+                spread: int = SPREAD) -> DataFrame:
     """Join many rows to a table with one row per key, with hot keys dealt over several tasks.
 
-    Each keyed row is repeated ``SPREAD`` times, and each row of ``rows`` meets
+    Each keyed row is repeated ``spread`` times, and each row of ``rows`` meets
     one of the repeats, chosen by the hash of ``spread_by``.  A key that holds a
-    third of all rows therefore reaches ``SPREAD`` tasks instead of one.  The
+    third of all rows therefore reaches ``spread`` tasks instead of one.  The
     keyed table may grow with the data, so it is never broadcast.
     """
     slot = unused_name(rows, "slot")
-    left = rows.withColumn(slot, F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("int"))
-    right = keyed.withColumn(slot, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).hint("merge")
+    left = rows.withColumn(slot, F.pmod(F.xxhash64(spread_by), F.lit(spread)).cast("int"))
+    right = keyed.withColumn(slot, F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))).hint("merge")
     return left.join(right, [key, slot], how).drop(slot)
 
 
