@@ -55,8 +55,8 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 row = [pairs, n]
                 for side in (pairs >> 32, pairs & START):
                     _, at = np.unique(side, return_inverse=True)
-                    row.append(np.bincount(at, n)[at])
-                parts.append(np.stack(row).astype(np.int64))
+                    row.append(np.bincount(at, n).astype(np.int64)[at])
+                parts.append(np.stack(row))
                 repeats.append(len(pairs))
             rows = np.concatenate(parts, axis=1)
             at = pa.array(np.repeat(np.arange(start, start + len(parts)), repeats))
