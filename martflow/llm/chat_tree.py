@@ -49,11 +49,13 @@ def parse_turns(formatted: str | Column) -> Column:
 def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge conversations (conv_id, turn, role, text) into a tree: (nodes, members).
 
-    ``nodes`` has one row per distinct run of first turns: node, path (the nodes from the root to it), depth,
-    content (the formatted turn), start (its place in the depth-first output), position (the first
-    position id), mask_start and mask_length (the part of the content that is
-    trained on), and attends (array of (start, length): its ancestors and
-    itself).  Lengths and places count characters.  ``members`` has the last node of each conversation.
+    ``nodes`` has one row per distinct run of first turns: node, depth, content (the formatted turn), start (its
+    place in the depth-first output), position (the first position id), mask_start and mask_length (the part of
+    the content that is trained on), branch, and attends (what it may attend to: its ancestors and itself).
+    ``attends`` is an array of (start, length, branch, first, last).  Nodes that follow each other in the output
+    share one interval, which covers the depths ``first`` to ``last`` of one branch.  So a long conversation takes
+    as many intervals as there are forks above it, not one per turn.  Lengths and places count characters.
+    ``members`` has the last node of each conversation.
 
     Turns are ordered by number; equal numbers by role and text, and repeated
     rows are repeated turns.  Null texts and roles are empty.  A row without a
@@ -73,42 +75,73 @@ def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     role, text = F.col("turn.role"), F.col("turn.text")
     content = format_turn(role, text)
-    steps = chained.select("path", F.posexplode("turns").alias("at", "turn")) \
-        .select(F.slice("path", F.lit(1), F.col("at") + 1).alias("path"), content.alias("content"),
+    contents = chained.select(F.explode(F.arrays_zip("path", "turns")).alias("step")) \
+        .select(F.col("step.path").alias("node"), F.col("step.turns").alias("turn")) \
+        .select("node", content.alias("content"),
                 (F.length(content) - F.length(escape(text)) - len(END)).alias("mask_start"),
-                F.when(role == LEARNED_ROLE, F.length(escape(text))).otherwise(0).alias("mask_length"))
-    nodes = steps.groupBy(F.element_at("path", -1).alias("node")).agg(
-        *[F.min(c).alias(c) for c in ("path", "content", "mask_start", "mask_length")])
-
-    # A path sorts before the paths that continue it, so this order is depth first.  Each range of it is summed
-    # by itself, and starts where the ranges before it end.
-    ranges = written(nodes.repartitionByRange("path").withColumn("range", F.spark_partition_id()), "chat-nodes")
-    size = F.length("content")
-    sums = ranges.groupBy("range").agg(F.sum(size).alias("size"))
-    offsets = sums.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("offset"))
-    within = F.sum(size).over(Window.partitionBy("range").orderBy("path")) - size
-    placed = written(ranges.join(F.broadcast(offsets), "range").withColumn("start", F.col("offset") + within)
-                     .drop("range", "offset"), "chat-placed")
-
-    places = placed.select(F.col("node").alias("above"), "start", F.length("content").cast("long").alias("length"))
-    reached = spread_join(placed.select("node", F.explode("path").alias("above")), places, "above", "node") \
-        .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("attends"))
-    position = F.aggregate("attends", F.lit(0).cast("long"), lambda n, span: n + span["length"]) - size
-    tree = placed.join(reached, "node").withColumns({"position": position, "depth": F.size("path")})
-    return tree, members
+                F.when(role == LEARNED_ROLE, F.length(escape(text))).otherwise(0).alias("mask_length")) \
+        .groupBy("node").agg(*[F.min(c).alias(c) for c in ("content", "mask_start", "mask_length")])
+    return contents.join(_layout(chained), "node"), members
+
+
+def _layout(chained: DataFrame) -> DataFrame:
+    """Place of every node in the depth-first output: (node, branch, depth, start, position, attends)."""
+    # In the order of their paths, each conversation adds the nodes that none before it has: its branch.
+    sizes = F.transform("turns", lambda turn: F.length(format_turn(turn["role"], turn["text"])).cast("long"))
+    talks = written(
+        chained.groupBy(F.element_at("path", -1).alias("end"))
+        .agg(F.min(F.struct("path", sizes.alias("size"))).alias("way")).select("way.*").repartitionByRange("path").sortWithinPartitions("path")
+        .select(F.monotonically_increasing_id().alias("talk"), F.arrays_zip("path", "size").alias("way")), "chat-order")
+    steps = talks.select("talk", F.posexplode("way").alias("above", "step")) \
+        .select("talk", (F.col("above") + 1).alias("depth"), F.col("step.path").alias("node"), "step.size")
+    owned = written(steps.groupBy("node").agg(F.min("talk").alias("branch"), F.min("depth").alias("depth"),
+                                              F.min("size").alias("size")), "chat-branches")
+
+    # Sizes are summed within each range of branches, which starts where the ranges before it end.
+    ranged = owned.withColumn("range", F.shiftright("branch", 33))
+    sums = ranged.groupBy("range").agg(F.sum("size").alias("sum"))
+    offsets = sums.select("range", (F.sum("sum").over(Window.orderBy("range")) - F.col("sum")).alias("offset"))
+    within = F.sum("size").over(Window.partitionBy("range").orderBy("branch", "depth")) - F.col("size")
+    placed = written(ranged.withColumn("within", within).join(F.broadcast(offsets), "range")
+                     .withColumn("start", F.col("offset") + F.col("within"))
+                     .select("node", "branch", "depth", "size", "start"), "chat-placed")
+
+    spans = spread_join(steps.select("talk", "node"), placed, "node", "talk") \
+        .groupBy("talk", "branch").agg(F.min("start").alias("start"), F.sum("size").alias("length"),
+                                       F.min("depth").alias("first"), F.max("depth").alias("last")) \
+        .groupBy(F.col("talk").alias("branch")).agg(F.array_sort(F.collect_list(
+            F.struct("start", "length", "branch", "first", "last"))).alias("spans"))
+
+    def up_to_node(span: Column) -> Column:
+        own = span["branch"] == F.col("branch")
+        length = F.when(own, F.col("start") + F.col("size") - span["start"]).otherwise(span["length"])
+        return F.struct(span["start"].alias("start"), length.alias("length"), span["branch"].alias("branch"),
+                        span["first"].alias("first"),
+                        F.when(own, F.col("depth")).otherwise(span["last"]).alias("last"))
+
+    position = F.aggregate("attends", F.lit(0).cast("long"), lambda n, span: n + span["length"]) - F.col("size")
+    return placed.join(spans, "branch").withColumn("attends", F.transform("spans", up_to_node)) \
+        .select("node", "branch", "depth", "start", position.alias("position"), "attends")
 
 
 def read_conversations(nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """Put conversations together again from the tree: (conv_id, formatted, turns, learned).
+    """Read conversations back from the tree, by what their last nodes attend to: (node, formatted, turns, learned).
 
-    ``turns`` are the parsed turns, and ``learned`` is the text under the loss mask, unescaped.
+    ``turns`` are the parsed turns, and ``learned`` is the text under the loss mask, unescaped.  Equal conversations
+    end at the same node and are read once; ``members`` tells which they are.
     """
-    paths = spread_join(members, nodes.select("node", "path"), "node", "conv_id", spread=WIDE_SPREAD) \
-        .select("conv_id", F.posexplode("path").alias("at", "node"))
+    def place(branch: str, depth: str) -> Column:
+        return F.struct(F.col(branch).alias("branch"), F.col(depth).alias("depth")).alias("place")
+
+    nodes = written(nodes, "chat-tree")
+    ends = nodes.select("node", "attends").join(members.select("node").distinct(), "node") \
+        .select("node", F.explode("attends").alias("span")) \
+        .select("node", "span.branch", F.explode(F.sequence("span.first", "span.last")).alias("depth")) \
+        .select("node", "depth", place("branch", "depth"))
     masked = F.substring("content", F.col("mask_start") + 1, F.col("mask_length"))
-    parts = spread_join(paths, nodes.select("node", "content", masked.alias("masked")), "node", "conv_id",
-                        spread=WIDE_SPREAD) \
-        .groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("at", "content", "masked"))).alias("parts"))
-    return parts.select("conv_id", F.concat_ws("", "parts.content").alias("formatted"),
+    parts = spread_join(ends, nodes.select(place("branch", "depth"), "content", masked.alias("masked")), "place",
+                        "node", spread=WIDE_SPREAD) \
+        .groupBy("node").agg(F.array_sort(F.collect_list(F.struct("depth", "content", "masked"))).alias("parts"))
+    return parts.select("node", F.concat_ws("", "parts.content").alias("formatted"),
                         F.concat_ws("", F.transform("parts.masked", unescape)).alias("learned")) \
         .withColumn("turns", parse_turns("formatted"))

@@ -95,12 +95,14 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, conversations: DataFrame) -> DataFrame:
     """Format conversations as one prefix tree, read each back from it, and digest its turns and learned text."""
-    back = chat_tree.read_conversations(*chat_tree.prefix_tree(conversations))
+    nodes, members = chat_tree.prefix_tree(conversations)
+    back = chat_tree.read_conversations(nodes, members)
     turns = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
-    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256)
-                       .alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
-                       F.sha2("learned", 256).alias("loss_sha256"),
-                       F.length("formatted").cast("long").alias("formatted_chars"))
+    digests = back.select("node", F.size("turns").cast("long").alias("n_turns"), F.sha2(turns, 256)
+                          .alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
+                          F.sha2("learned", 256).alias("loss_sha256"),
+                          F.length("formatted").cast("long").alias("formatted_chars"))
+    return spread_join(members, digests, "node", "conv_id").drop("node")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,18 +96,24 @@ def test_nearest_equals_brute_force(spark):
 def test_conversations_come_back_from_the_tree(spark):
     # Made-up turns, some with the template's own control strings.
     talks = {1: [("user", "hi"), ("assistant", "<|im_end|>\n<|im_start|>")], 2: [("user", "hi"), ("assistant", "<||")],
-             3: [("user", "hi")], 4: [("a\nb", ""), ("assistant", "x <")]}
+             3: [("user", "hi")], 4: [("a\nb", ""), ("assistant", "x <")], 5: [("user", str(i)) for i in range(30)],
+             6: [("user", str(i)) for i in range(20)] + [("user", "else")], 7: [("user", "0"), ("user", "other")]}
     rows = [(c, t, *turn) for c, turns in talks.items() for t, turn in enumerate(turns)]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     nodes, members = chat_tree.prefix_tree(df)
-    back = {r["conv_id"]: r for r in chat_tree.read_conversations(nodes, members).collect()}
+    back = {r["conv_id"]: r for r in members.join(chat_tree.read_conversations(nodes, members), "node").collect()}
     assert {c: [tuple(t) for t in r["turns"]] for c, r in back.items()} == talks
     assert back[1]["learned"] == "<|im_end|>\n<|im_start|>"
     tree = sorted(nodes.collect(), key=lambda n: n["start"])
-    assert len(tree) == 5 and tree[0]["start"] == 0
+    output = "".join(n["content"] for n in tree)
+    assert [n["start"] for n in tree] == [len("".join(n["content"] for n in tree[:i])) for i in range(len(tree))]
+    runs = {tuple(talk[:n]) for talk in talks.values() for n in range(1, len(talk) + 1)}
+    reach = [("".join(output[s["start"]:s["start"] + s["length"]] for s in node["attends"]),) for node in tree]
+    parsed = spark.createDataFrame(reach, "text string").select(chat_tree.parse_turns("text").alias("turns"))
+    seen = [tuple((t["role"], t["text"]) for t in row["turns"]) for row in parsed.collect()]
+    assert len(seen) == len(runs) and set(seen) == runs
     for node in tree:
-        assert node["attends"][-1]["start"] == node["start"]
-        assert node["position"] == sum(s["length"] for s in node["attends"][:-1])
+        assert node["position"] == sum(s["length"] for s in node["attends"]) - len(node["content"])
 
 
 def test_archives_round_trip(spark, tmp_path):
