@@ -90,7 +90,8 @@ def _layout(chained: DataFrame) -> DataFrame:
     sizes = F.transform("turns", lambda turn: F.length(format_turn(turn["role"], turn["text"])).cast("long"))
     talks = written(
         chained.groupBy(F.element_at("path", -1).alias("end"))
-        .agg(F.min(F.struct("path", sizes.alias("size"))).alias("way")).select("way.*").repartitionByRange("path").sortWithinPartitions("path")
+        .agg(F.min(F.struct("path", sizes.alias("size"))).alias("way")).select("way.*")
+        .repartitionByRange("path").sortWithinPartitions("path")
         .select(F.monotonically_increasing_id().alias("talk"), F.arrays_zip("path", "size").alias("way")), "chat-order")
     steps = talks.select("talk", F.posexplode("way").alias("above", "step")) \
         .select("talk", (F.col("above") + 1).alias("depth"), F.col("step.path").alias("node"), "step.size")
