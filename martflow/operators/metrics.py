@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.json import utc_timestamp
@@ -26,6 +26,16 @@ def dau_by_hour(first_launch: DataFrame, day: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("dau")))
 
 
+def dau_by_channel(first_launch: DataFrame) -> DataFrame:
+    """Active devices of every day by download channel and app version, as of each device's first launch of the day.
+
+    Case and outer white space of a channel do not matter.  A missing channel or version is a group of its own.
+    """
+    channel = F.lower(F.regexp_replace("ch", r"(?U)^\s+|\s+$", ""))
+    return (first_launch.groupBy("log_date", channel.alias("channel"), F.col("vc").alias("app_version"))
+            .agg(F.count(F.lit(1)).alias("dau")))
+
+
 def new_devices(first_days: DataFrame, day: str) -> DataFrame:
     """Devices whose first active day is ``day``: one row, 0 when none."""
     n = first_days.where(F.col("first_date") == _day(day)).agg(F.count(F.lit(1)).alias("new_mid"))
@@ -78,26 +88,29 @@ def brand_chart_series(top: DataFrame) -> DataFrame:
 HOUR_METRICS = ("dau", "order_amount")
 
 
-def hourly_metric(metric: str, first_launch: DataFrame | None, wide: DataFrame | None, day: str) -> DataFrame:
-    """``(hour, value)`` of one hourly metric; an unknown metric is an error."""
-    if metric == "dau":
-        return dau_by_hour(first_launch, day).select(F.col("log_hour").alias("hour"), F.col("dau").alias("value"))
-    if metric == "order_amount":
-        return order_amount_by_hour(wide, day).select(F.col("create_hour").alias("hour"),
-                                                      F.col("order_amount").alias("value"))
-    raise ValueError(f"unknown metric {metric!r}; expected one of {HOUR_METRICS}")
-
-
 def today_vs_yesterday(metric: str, first_launch: DataFrame | None, wide: DataFrame | None,
                        day: str) -> DataFrame:
-    """Hourly values of ``day`` and of the day before, side by side; null where a day lacks the hour."""
-    if metric not in HOUR_METRICS:
+    """Hourly values of ``day`` and of the day before, side by side; null where a day lacks the hour.
+
+    Both days come from one pass over the input.  An unknown metric is an error.
+    """
+    if metric == "dau":
+        facts = first_launch.select(F.col("log_date").alias("date"), F.col("log_hour").alias("hour"),
+                                    F.lit(1).alias("value"))
+        value_type = "bigint"
+    elif metric == "order_amount":
+        facts = wide.select(F.col("create_date").alias("date"), F.col("create_hour").alias("hour"),
+                            F.col("final_detail_amount").alias("value"))
+        value_type = AMOUNT
+    else:
         raise ValueError(f"unknown metric {metric!r}; expected one of {HOUR_METRICS}")
-    from datetime import date, timedelta
-    yesterday = (date.fromisoformat(day) - timedelta(days=1)).isoformat()
-    today = hourly_metric(metric, first_launch, wide, day).withColumnRenamed("value", "today")
-    before = hourly_metric(metric, first_launch, wide, yesterday).withColumnRenamed("value", "yesterday")
-    return today.join(before, "hour", "full_outer").select("hour", "today", "yesterday")
+    before = F.date_sub(_day(day), 1)
+
+    def total(date: Column) -> Column:
+        return F.sum(F.when(F.col("date") == date, F.col("value"))).cast(value_type)
+
+    return (facts.where(F.col("date").isin(_day(day), before)).groupBy("hour")
+            .agg(total(_day(day)).alias("today"), total(before).alias("yesterday")))
 
 
 def hour_series_filled(spark: SparkSession, side_by_side: DataFrame) -> DataFrame:

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.json import lenient_long, utc_timestamp
+from martflow.operators.cdc import CHANGE_ORDER
 from martflow.schemas import WIDE_COLUMNS
 
+#: Status of an order that has been paid.
+PAID = "1002"
+
 
 def first_order_flags(headers: DataFrame) -> DataFrame:
     """``is_first_order`` true exactly for each user's header with the smallest (create_time, id).
@@ -99,3 +104,22 @@ def wide_project(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("order_price").alias("sku_price"), "sku_num", "spu_id", "tm_id", "category3_id", "spu_name",
         "tm_name", "category3_name")
     return ln.join(h, "order_id").select(*[c for c in WIDE_COLUMNS if c != "final_detail_amount"])
+
+
+def status_flow(headers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Latest status of each order, when it was first paid, and how long that took.
+
+    ``changes`` are unfiltered change rows.  The latest change is the one that the source committed last, so an
+    old change that is delivered again does not turn the status back.
+    """
+    p = F.from_json("payload", "id string, order_status string, operate_time string")
+    states = (changes.where((F.col("table") == "order_info") & F.lower("type").isin("insert", "update"))
+              .select(*CHANGE_ORDER, p.alias("p"))
+              .select(*CHANGE_ORDER, lenient_long(F.col("p.id")).alias("id"), "p.order_status",
+                      F.when(F.col("p.order_status") == PAID, utc_timestamp(F.col("p.operate_time"))).alias("paid_time"))
+              .where(F.col("id").isNotNull())
+              .groupBy("id").agg(F.max(F.struct(*CHANGE_ORDER, "order_status")).alias("latest"),
+                                 F.min("paid_time").alias("paid_time")))
+    return (headers.select("id", "user_id", "final_total_amount", "create_time").join(states, "id", "left")
+            .select("id", "user_id", "final_total_amount", "create_time", "latest.order_status", "paid_time",
+                    (F.unix_seconds("paid_time") - F.unix_seconds("create_time")).alias("seconds_to_payment")))

@@ -134,6 +134,12 @@ def user_status_rows(spark: SparkSession, folder: str) -> DataFrame:
     return orders.user_status_rows(orders.first_order_flags(wh.headers))
 
 
+def order_status_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order with its latest status and the time from creation to payment."""
+    wh = layers.Warehouse(spark, folder)
+    return orders.status_flow(wh.headers, wh.trade_changes)
+
+
 def order_history_probe(spark: SparkSession, folder: str) -> DataFrame:
     """Headers whose user had no order on an earlier day."""
     wh = layers.Warehouse(spark, folder)

@@ -53,6 +53,12 @@ def dau_by_hour(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> Dat
     return metrics.dau_by_hour(wh.daily_first_launch, day)
 
 
+def dau_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily active devices by download channel and app version."""
+    wh = layers.Warehouse(spark, folder)
+    return metrics.dau_by_channel(wh.daily_first_launch)
+
+
 def new_devices(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Devices whose first launch ever falls on ``day``."""
     wh = layers.Warehouse(spark, folder)

@@ -97,3 +97,18 @@ def test_header_measure_counts_an_order_once_per_line(spark, topics):
     header_measure = reportq.order_amount_total(spark, topics.root, measure="final_total_amount").collect()[0]
     assert str(amount) == "100.00"
     assert str(header_measure["order_amount"]) == "300.00"
+
+
+def test_status_flow_follows_source_time(spark, topics):
+    placed = "2026-03-09 10:00:00"
+    paid = _header(1, 7, placed) | {"order_status": "1002", "operate_time": "2026-03-09 10:01:30"}
+    cancelled = paid | {"order_status": "1003", "operate_time": "2026-03-09 12:00:00"}
+    topics.write("trade_binlog", [
+        (0, 0, "2026-03-09T10:00:01", _canal("order_info", [_header(1, 7, placed), _header(2, 8, placed)], 1000)),
+        (0, 1, "2026-03-09T12:00:01", _canal("order_info", [cancelled], 3000, "UPDATE")),
+        (0, 2, "2026-03-09T12:00:05", _canal("order_info", [paid], 2000, "UPDATE")),  # delivered late
+        (0, 3, "2026-03-09T12:00:06", _canal("order_info", [paid | {"id": "3"}], 2000, "UPDATE")),  # never inserted
+    ])
+    rows = {r["id"]: (r["order_status"], r["seconds_to_payment"])
+            for r in changeq.order_status_flow(spark, topics.root).collect()}
+    assert rows == {1: ("1003", 90), 2: ("1001", None)}

@@ -69,11 +69,26 @@ def test_province_sales_and_range_sums(spark, sf001, wide):
     assert deltas.where(F.unix_micros("stat_time") % 3_000_000 != 0).count() == 0
 
 
-def test_today_vs_yesterday_keeps_missing_hours_null(spark, sf001):
-    rows = reportq.today_vs_yesterday(spark, sf001, day="2026-03-05").collect()
-    assert rows and all(r["today"] is not None or r["yesterday"] is not None for r in rows)
-    filled = metrics.hour_series_filled(spark, reportq.today_vs_yesterday(spark, sf001, day="2026-03-05")).collect()
-    assert len(filled) == 24
+def test_today_vs_yesterday_keeps_missing_hours_null(spark, sf001, wide):
+    hours = {}
+    for r in wide:
+        side = {"2026-03-05": 0, "2026-03-04": 1}.get(r["create_date"].isoformat())
+        if side is not None:
+            pair = hours.setdefault(r["create_hour"], [None, None])
+            pair[side] = (pair[side] or 0) + r["final_detail_amount"]
+    side_by_side = reportq.today_vs_yesterday(spark, sf001, day="2026-03-05")
+    assert {r["hour"]: [r["today"], r["yesterday"]] for r in side_by_side.collect()} == hours
+    filled = metrics.hour_series_filled(spark, side_by_side).collect()
+    assert {r["hour"]: [r["today"], r["yesterday"]] for r in filled} == {
+        f"{h:02}": [v or 0 for v in hours.get(f"{h:02}", [0, 0])] for h in range(24)}
+
+
+def test_channels_ignore_case_and_outer_space(spark):
+    rows = [("d1", "Web ", "1"), ("d2", "\tweb", "1"), ("d3", None, "1"), ("d4", "", "1"), ("d5", "web", None)]
+    launches = spark.createDataFrame(rows, "mid string, ch string, vc string").withColumn(
+        "log_date", F.lit("2026-03-09").cast("date"))
+    got = {(r["channel"], r["app_version"]): r["dau"] for r in metrics.dau_by_channel(launches).collect()}
+    assert got == {("web", "1"): 2, (None, "1"): 1, ("", "1"): 1, ("web", None): 1}
 
 
 def test_range_bounds_do_not_depend_on_session_zone(spark, sf001):
