@@ -46,10 +46,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Stupid-backoff score of every document, by the token pairs of all other documents."""
+    """Stupid-backoff score of every document, by the runs of three tokens in all other documents."""
     codec = byte_pairs.BytePairCodec.from_file()
-    tokens = written(_table(spark, folder, "documents").select(
-        "doc_id", byte_pairs.token_ids(spark, codec, "text").alias("tokens")), "tokens")
+    tokens = _table(spark, folder, "documents").select(
+        "doc_id", byte_pairs.token_ids(spark, codec, "text").alias("tokens"))
     return ngram_scores.backoff_scores(tokens, "doc_id", "tokens")
 
 

@@ -138,6 +138,44 @@ def test_backoff_scores(spark):
     assert rows[4]["n_tokens"] == rows[5]["n_tokens"] == 0
 
 
+def brute_force_score(texts, own, order):
+    """Log score of one text by the definition, with every count taken over the other texts."""
+    def uses(run, among):
+        padded = [[-1, *t] if len(run) > 1 or run == (-1,) else t for t in among]
+        return sum(tuple(t[i:i + len(run)]) == run for t in padded for i in range(len(t) - len(run) + 1))
+
+    def followed(run, among):
+        return uses(run, [t[:-1] for t in among if t])
+
+    def chance(run):
+        others = [t for i, t in enumerate(texts) if i != own]
+        if len(run) == 1:
+            return max(uses(run, others), 0.5) / sum(map(len, texts))
+        seen = uses(run, others)
+        return seen / followed(run[:-1], others) if seen else 0.4 * chance(run[1:])
+
+    padded = [-1, *texts[own]]
+    return sum(np.log(chance(tuple(padded[max(0, i - order + 1):i + 1]))) for i in range(1, len(padded)))
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_backoff_scores_equal_brute_force(spark, order):
+    rng = random.Random(order)
+    texts = [rng.choices(range(5), k=rng.randrange(12)) for _ in range(40)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, tokens array<int>")
+    rows = {r["id"]: r for r in ngram_scores.backoff_scores(df, "id", "tokens", order=order).collect()}
+    for i, text in enumerate(texts):
+        assert rows[i]["n_tokens"] == len(text)
+        assert rows[i]["log_score"] == pytest.approx(brute_force_score(texts, i, order))
+
+
+def test_order_of_fluent_pairs_counts(spark):
+    texts = [[1, 2, 3], [4, 2, 5], [1, 2, 3], [4, 2, 5], [1, 2, 5]]  # the last has known pairs, but no known run of 3
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, tokens array<int>")
+    rows = {r["id"]: r["log_score"] for r in ngram_scores.backoff_scores(df, "id", "tokens").collect()}
+    assert rows[4] == pytest.approx(np.log(2 / 4 * 1 * 0.4 * 2 / 4))
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     models = languages.train(docs.where("doc_id % 3 <> 0"))
