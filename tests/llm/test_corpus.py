@@ -176,6 +176,14 @@ def test_order_of_fluent_pairs_counts(spark):
     assert rows[4] == pytest.approx(np.log(2 / 4 * 1 * 0.4 * 2 / 4))
 
 
+def test_repeated_rows_count_each_time_in_large_inputs(spark):
+    many = spark.range(20).selectExpr("id + 10 id", "transform(sequence(1, 50000), x -> int(x + id * 50000)) tokens")
+    twice = spark.createDataFrame([(1, [2000001, 2000002])] * 2, "id long, tokens array<int>")
+    rows = ngram_scores.backoff_scores(many.union(twice), "id", "tokens").where("id = 1").collect()
+    # Each of the two rows is judged by the other one and the twenty long texts.
+    assert [(r["n_tokens"], r["log_score"]) for r in rows] == [(4, pytest.approx(2 * np.log(1 / 21)))]
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     models = languages.train(docs.where("doc_id % 3 <> 0"))
