@@ -190,15 +190,13 @@ def near_copy_groups(documents: DataFrame, id_column: str = "doc_id", text_colum
 def one_of_each_group(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """Keep the document with the smallest id of each group, with all its columns.
 
-    Rows that share an id, or have none, count as one document: one of them stays.
+    Every row is a document of its own, also if it shares its id or has none.  Of rows with equal ids in a group
+    any one stays, and one without an id only if the whole group has none.
     """
-    groups = near_copy_groups(documents, id_column, **options)
-    kept = written(groups.where(F.col(id_column).eqNullSafe(F.col("component"))).groupBy(id_column)
-                   .agg(F.count("*").alias("copies")).withColumnRenamed(id_column, "kept_id"), "kept")
-    names = documents.columns
-    flag = unused_name(documents, "copies")
-    chosen = documents.join(kept.withColumnRenamed("copies", flag), F.col(id_column).eqNullSafe(F.col("kept_id")))
-    single = chosen.where(F.col(flag) == 1).select(*names)
-    if kept.where("copies > 1").isEmpty():
-        return single
-    return single.union(chosen.where(F.col(flag) > 1).dropDuplicates([id_column]).select(*names))
+    row, key = unused_name(documents, "row"), unused_name(documents, "key")
+    numbered = written(documents.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    keyed = numbered.withColumn(key, F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"),
+                                              F.col(row).alias("row")))
+    kept = near_copy_groups(keyed, key, **options).where(F.col(f"{key}.row") == F.col("component.row")) \
+        .select(F.col(f"{key}.row").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*documents.columns)

@@ -77,6 +77,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in near_copies.one_of_each_group(docs).collect()) == [2, 5, 9]
 
 
+def test_groups_without_ids_stay_apart(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(200)) for w in ("word", "other"))
+    docs = spark.createDataFrame([(None, first), (None, second), (None, second), (7, "third text"), (7, "a fourth one"),
+                                  (None, "third text")], "doc_id int, text string")
+    kept = [tuple(r) for r in near_copies.one_of_each_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, first), (None, second), (7, "third text"), (7, "a fourth one")],
+                                           key=str)
+
+
 def test_nearest_equals_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(200, 8)).round(1)
