@@ -46,10 +46,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def url_tokens(url: str | Column) -> Column:
-    """Distinct words of host and path; words with digits are left out, since numbers name single pages."""
+    """Distinct words of host and path; numbers are left out, since they name single pages."""
     host, path = url_parts(url)
     return F.array_distinct(F.filter(F.split(F.lower(F.concat_ws("/", host, path)), r"[^\p{L}\p{N}]+"),
-                                     lambda word: (word != "") & ~word.rlike(r"\p{N}")))
+                                     lambda word: (word != "") & ~word.rlike(r"^\p{N}+$")))
 
 
 def mine_rules(labelled: DataFrame, url_column: str = "url", bad_column: str = "bad",

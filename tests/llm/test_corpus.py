@@ -216,3 +216,9 @@ def test_url_rules_and_mined_rules(spark):
     rows = {r["page_id"]: (r["host"], r["rule"], r["verdict"]) for r in got.collect()}
     assert rows == {1: ("pills-win.org", None, "block"), 2: ("a.net", "net/", "block"), 3: ("", None, "allow"),
                     4: ("", None, "allow"), 5: ("pills.org", None, "allow")}
+
+
+def test_names_with_digits_are_mined(spark):
+    train = spark.createDataFrame([(f"http://{'bet365' if i % 2 else 'news'}.org/{i}", i % 2 == 1) for i in range(80)],
+                                  "url string, bad boolean")
+    assert [r["tokens"] for r in url_filters.mine_rules(train).collect()] == [["bet365"]]
