@@ -125,8 +125,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the gzipped WARC files under ``path``.
 
     A gzipped file is read by one task from its start, line by line, so a task holds one record at a time however
-    large the file is.  Files that do not end in ``.gz`` could be split within a record and are not read.
+    large the file is.  Files that do not end in ``.gz`` could be split within a record, so a folder that has any is an error.
     """
+    other = [f for f in spark.read.format("binaryFile").load(path).inputFiles() if not f.endswith(".gz")]
+    if other:
+        raise ValueError(f"{len(other)} files under {path} are not gzipped, such as {other[0]}")
     lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.gz").text(path)
     return lines.select("_metadata.file_path", F.col("value").cast("binary").alias("line")).mapInArrow(_parse, RECORDS)
 

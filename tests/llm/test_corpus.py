@@ -138,6 +138,12 @@ def test_archives_round_trip(spark, tmp_path):
                    5: ("response", b"short\n")}
 
 
+def test_archives_that_are_not_gzipped_are_an_error(spark, tmp_path):
+    (tmp_path / "plain.warc").write_bytes(b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    with pytest.raises(ValueError, match="plain.warc"):
+        archives.read_records(spark, str(tmp_path))
+
+
 def test_backoff_scores(spark):
     df = spark.createDataFrame([(1, [5, 6]), (2, [5, 6]), (3, [7]), (4, []), (5, None)], "id int, tokens array<int>")
     rows = {r["id"]: r for r in ngram_scores.backoff_scores(df, "id", "tokens").collect()}
