@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import (archives, byte_pairs, chat_tree, contamination, languages, near_copies, nearest,
-                          ngram_scores, quality, url_filters)
+from martflow.llm import (archives, byte_pairs, chat_tree, collocations, contamination, languages, near_copies, nearest,
+                          ngram_scores, quality, set_join, term_search, url_filters)
 from martflow.llm.tables import spread_join, written
 from martflow.session import fresh_path
 
@@ -128,3 +128,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", (_fold(3) == 1).alias("held_out"),
                             languages.language(models, spark, "text").alias("found")) \
         .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of distinct three-word shingles, and its group of nearly equal documents."""
+    groups = set_join.similar_sets(_table(spark, folder, "documents"))
+    return groups.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def documents_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return term_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of every language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
