@@ -26,10 +26,11 @@ LEAST_COUNT = 10
 #: A run is dropped if a longer one that holds it has this share of its occurrences.
 COVERED_PERCENT = 50
 TOP = 2000
-BLOCK_WORDS = 2_000_000
-SHARD_RUNS = 2_000_000
-#: A filter is cut into at most so many parts at a time, and as many are merged at a time.
+BLOCK_WORDS = 500_000
+SHARD_RUNS = 1_000_000
+#: A filter is cut into at most so many parts at a time (as a power of two), and so many are merged at a time.
 FAN_BITS = 10
+MERGED = 4096
 SLOTS = 64
 #: Words never hold punctuation, so a full stop can stand for every break between pieces.
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"." * 10)
@@ -208,11 +209,11 @@ def frequent_runs(blocks: DataFrame, words: DataFrame, least_count: int) -> Data
         .join(words, ["lang", "word"]).select(F.col("block").alias("home"), "place", "id")
     filters = blocks.select("block", F.size("words").alias("size"), "codes").groupBy("block") \
         .cogroup(places.groupBy("home")).applyInArrow(count, FILTERS)
-    parts = -(-parts // (1 << FAN_BITS))
+    parts = -(-parts // MERGED)
     while parts > 1 or used < shard_bits:
         used = min(used + FAN_BITS, shard_bits)
         filters = _regrouped(filters, parts).applyInArrow(_merger(bits - used), FILTERS)
-        parts = -(-parts // (1 << FAN_BITS))
+        parts = -(-parts // MERGED)
 
     def decode(table: pa.Table) -> pa.Table:
         whole = QuotientFilter.merged(table["filter"].to_pylist())

@@ -65,19 +65,38 @@ def _buckets(tokens: np.ndarray) -> np.ndarray:
     return (tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
-def set_digest(text: str | Column, shingle: int = SHINGLE) -> Column:
-    """Column (set, size): a 128-bit digest of a text's shingle set, and how many shingles it has."""
+def set_profile(text: str | Column, shingle: int = SHINGLE) -> Column:
+    """Column (set, size, sketch) of a text's shingle set: a 128-bit digest, the number of shingles, and how many of
+    them fall in each of 256 parts of the hash range (at most 255)."""
     hashes = WordHashes()
 
-    @F.arrow_udf("struct<set: binary, size: int>")
+    def sketch(tokens: np.ndarray) -> bytes:
+        parts = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256)
+        return np.minimum(parts, 255).astype(np.uint8).tobytes()
+
+    @F.arrow_udf("struct<set: binary, size: int, sketch: binary>")
     def profile(texts: pa.Array) -> pa.Array:
-        sets = [shingle_set(t.as_py(), hashes, shingle) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                                           pa.array([len(s) for s in sets], pa.int32())], ["set", "size"])
+        rows = []
+        for text in texts:
+            tokens = shingle_set(text.as_py(), hashes, shingle)
+            rows.append((xxhash.xxh3_128_digest(tokens.tobytes()), len(tokens), sketch(tokens)))
+        names, sizes, sketches = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(names, pa.binary()), pa.array(sizes, pa.int32()),
+                                           pa.array(sketches, pa.binary())], ["set", "size", "sketch"])
 
     return profile(text)
 
 
+def sketch_distance(left: str | Column, right: str | Column) -> Column:
+    """How far the counts of two sketches lie apart.  At least so many shingles are in one of the sets only."""
+    @F.arrow_udf("int")
+    def distance(a: pa.Array, b: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for side in (a, b))
+        return pa.array(np.abs(a - b).sum(1, dtype=np.int32))
+
+    return distance(left, right)
+
+
 def rarity(texts: DataFrame, shingle: int = SHINGLE) -> np.ndarray:
     """How frequent the shingles of each counter are over all texts (one column), as a logarithm in one byte."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,22 +165,28 @@ def index_entries(texts: DataFrame, classes: np.ndarray, shingle: int, percent:
     return texts.mapInArrow(index, "token long, set binary, size int, position int")
 
 
-def least_shared(a: Column, b: Column, percent: int) -> Column:
-    """How many shingles sets of two sizes must share to be similar enough."""
-    return F.ceil((a + b).cast("long") * percent / F.lit(100 + percent)).cast("int")
+def least_shared(both: Column, percent: int) -> Column:
+    """How many shingles two sets must share to be similar enough, given the sum of their sizes."""
+    return F.ceil(both.cast("long") * percent / F.lit(100 + percent)).cast("int")
 
 
 def _reachable(a: Column, at: Column, b: Column, bt: Column, percent: int) -> Column:
     """Whether two sets that first share a shingle at these positions can be similar enough."""
-    return F.least(a - at, b - bt) >= least_shared(a, b, percent)
+    return F.least(a - at, b - bt) >= least_shared(a + b, percent)
 
 
-def shared_shingles(documents: DataFrame, sets: DataFrame, pairs: DataFrame, text_column: str, shingle: int) -> DataFrame:
-    """Add ``shared``, the number of common shingles, to pairs of sets (a, b).
+def shared_shingles(documents: DataFrame, sets: DataFrame, pairs: DataFrame, text_column: str, shingle: int,
+                    percent: int) -> DataFrame:
+    """Add ``shared``, the number of common shingles, to pairs of sets (a, b, both), where ``both`` is the sum of sizes.
 
-    Only documents whose text is needed are read as sets again.  Their list is broadcast if its file is small.
+    Pairs whose sketches lie too far apart can't be similar enough and are left out.  Only documents whose text is
+    needed for the others are read as sets again.  Their list is broadcast if its file is small.
     """
-    pairs = written(pairs, "pairs")
+    sketches = sets.select("set", "sketch")
+    near = join_by_key(pairs, sketches.toDF("b", "right"), "b", "a")
+    near = join_by_key(near, sketches.toDF("a", "left"), "a", "b")
+    most = (F.col("both") - sketch_distance("left", "right")) / 2
+    pairs = written(near.where(most >= least_shared(F.col("both"), percent)).select(*pairs.columns), "pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set")
     needed = written(sets.join(needed, "set", "left_semi").select("text_hash"), "needed-texts")
     hashes = WordHashes()
@@ -177,7 +202,7 @@ def shared_shingles(documents: DataFrame, sets: DataFrame, pairs: DataFrame, tex
 
     texts = documents.select(F.col(text_column).alias("text"), F.xxhash64(text_column).alias("text_hash")) \
         .join(needed, "text_hash", "left_semi").dropDuplicates(["text_hash"])
-    known = written(texts.select(set_digest("text", shingle)["set"].alias("set"), tokens("text").alias("tokens"))
+    known = written(texts.select(set_profile("text", shingle)["set"].alias("set"), tokens("text").alias("tokens"))
                     .dropDuplicates(["set"]), "compared-sets")
     both = join_by_key(pairs, known.toDF("b", "right"), "b", "a")
     both = join_by_key(both, known.toDF("a", "left"), "a", "b")
@@ -195,26 +220,34 @@ def similar_sets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """
     text = documents.select(text_column)
     profiles = written(documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"),
-                                        set_digest(text_column, shingle).alias("p"))
+                                        set_profile(text_column, shingle).alias("p"))
                        .select("id", "text_hash", "p.*"), "set-profiles")
     sets = written(profiles.where("size > 0").groupBy("set").agg(F.min("id").alias("least"), F.min("text_hash")
-                                                                 .alias("text_hash")), "distinct-sets")
+                                                                 .alias("text_hash"), F.min("sketch").alias("sketch")),
+                   "distinct-sets")
     index = index_entries(text, rarity(text, shingle), shingle, percent).repartition("token") \
         .dropDuplicates(["token", "set"])
-    # The first set of each list is its pivot.  Lists with one set alone are done.
-    order = Window.partitionBy("token").orderBy("set")
+    # Lists with one set alone are done.  The pivot of each other list is its set that stands in most of these lists:
+    # it is in the middle of its copies, so that they are linked to it and need not be compared with each other.
+    crowded = written(index.withColumn("length", F.count("*").over(Window.partitionBy("token"))).where("length > 1"),
+                      "crowded-lists")
+    ranked = crowded.join(crowded.groupBy("set").agg(F.count("*").alias("lists")), "set")
+    order = Window.partitionBy("token").orderBy(F.desc("lists"), "set")
     pivot = F.first(F.struct("set", "size", "position")).over(order)
-    lists = written(index.select("*", pivot.alias("pivot"), F.count("*").over(Window.partitionBy("token")).alias("length"))
-                    .where("length > 1"), "index-lists")
+    lists = written(ranked.withColumn("pivot", pivot).drop("lists"), "index-lists")
+    # Positions are ignored here: the more answers a pivot gives, the fewer other pairs are left.
     stars = lists.where((F.col("set") != F.col("pivot.set")) & _reachable(
-        F.col("size"), F.col("position"), F.col("pivot.size"), F.col("pivot.position"), percent)) \
+        F.col("size"), F.lit(0), F.col("pivot.size"), F.lit(0), percent)) \
         .select(F.col("pivot.set").alias("a"), F.col("set").alias("b"),
-                least_shared(F.col("size"), F.col("pivot.size"), percent).alias("least")).distinct()
-    answers = written(shared_shingles(documents, sets, stars, text_column, shingle), "pivot-answers")
-    linked = answers.where("shared >= least").select("a", "b")
-    others = _other_pairs(lists, answers, linked, percent)
-    compared = shared_shingles(documents, sets, others.where("not sure").select("a", "b", "least"), text_column, shingle)
-    links = linked.union(others.where("sure").select("a", "b")).union(compared.where("shared >= least").select("a", "b"))
+                (F.col("size") + F.col("pivot.size")).alias("both")).distinct()
+    enough = F.col("shared") >= least_shared(F.col("both"), percent)
+    answers = written(shared_shingles(documents, sets, stars, text_column, shingle, percent), "pivot-answers")
+    groups = written(components(answers.where(enough).select("a", "b")).toDF("set", "group"), "pivot-groups")
+    others = _other_pairs(lists, answers, groups, percent)
+    compared = shared_shingles(documents, sets, others.where("not sure").select("a", "b", "both"), text_column, shingle,
+                               percent)
+    links = groups.where("set <> group").union(others.where("sure").select("a", "b")) \
+        .union(compared.where(enough).select("a", "b")).toDF("a", "b")
     rooted = sets.join(components(links).toDF("set", "root"), "set", "left").withColumn("root", F.coalesce("root", "set"))
     rooted = written(rooted.select("set", "root", "least"), "rooted-sets")
     names = rooted.groupBy("root").agg(F.min("least").alias("component"))
@@ -224,12 +257,11 @@ def similar_sets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         F.coalesce("component", "id").alias("component"))
 
 
-def _other_pairs(lists: DataFrame, answers: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, least, sure) of sets that share a list, can be similar enough and are not known to be in one group.
+def _other_pairs(lists: DataFrame, answers: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, both, sure) of sets that share a list, can be similar enough and are not known to be in one group.
 
     ``sure`` pairs are similar enough by what both share with the pivot; the others must be compared.
     """
-    groups = linked.groupBy("b").agg(F.min("a").alias("group")).withColumnRenamed("b", "set")
     known = answers.select(F.col("a").alias("first"), F.col("b").alias("set"), "shared")
     entries = lists.select("token", "set", "size", "position", "length", F.col("pivot.set").alias("first"),
                            F.col("pivot.size").alias("first_size"))
@@ -247,7 +279,7 @@ def _other_pairs(lists: DataFrame, answers: DataFrame, linked: DataFrame, percen
         .withColumn("block", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)))
     a, b = left.alias("a"), right.alias("b")
     size, other, near, far = F.col("a.size"), F.col("b.size"), F.col("a.shared"), F.col("b.shared")
-    least = least_shared(size, other, percent)
+    least = least_shared(size + other, percent)
     most = F.least(near, far) + F.least(size - near, other - far)
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.block") == F.col("b.block"))
                    & (F.col("a.tile") == F.col("b.tile")) & (F.col("a.set") < F.col("b.set"))
@@ -255,5 +287,5 @@ def _other_pairs(lists: DataFrame, answers: DataFrame, linked: DataFrame, percen
                    & _reachable(size, F.col("a.position"), other, F.col("b.position"), percent)
                    & (F.coalesce(most, least) >= least))
     sure = F.coalesce(near + far - F.col("a.first_size") >= least, F.lit(False))
-    found = pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b"), least.alias("least"), sure.alias("sure"))
-    return written(found.groupBy("a", "b", "least").agg(F.max("sure").alias("sure")), "other-pairs")
+    found = pairs.select(F.col("a.set").alias("a"), F.col("b.set").alias("b"), (size + other).alias("both"), sure.alias("sure"))
+    return written(found.groupBy("a", "b", "both").agg(F.max("sure").alias("sure")), "other-pairs")
