@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 #: So many of the most frequent keys are joined without a shuffle.  Any other key holds less than this part of the rows.
 FREQUENT_KEYS = 128
 #: A key with fewer rows than this fits a task however the rows are dealt.
-LEAST_ROWS = 10_000
+LEAST_ROWS = 1000
 SLOTS = 1 << 20
 
 
