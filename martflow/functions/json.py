@@ -17,6 +17,8 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 #: Large JSON numbers reach the check with an exponent, as in 1.23456789E7.
 DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 MONEY = "decimal(18,2)"
+#: Spark's JSON reader accepts these extras of other notations by default.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(value: Column, ddl: str) -> Column:
@@ -38,11 +40,11 @@ def is_object(parsed: Column) -> Column:
 def is_json_object(value: Column) -> Column:
     """True when the text is one JSON object and nothing else, whatever its members hold.
 
-    Inside array brackets, text that trails the object makes the whole invalid or adds a second element.
+    Members of one name may repeat.  Inside array brackets, text that trails the object makes the whole invalid or adds
+    a second element.
     """
-    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    first = F.try_variant_get(alone, "$[0]", "map<string,variant>")
-    return first.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", STRICT)
+    return F.coalesce((F.size(alone) == 1) & alone[0].isNotNull(), F.lit(False))
 
 
 def lenient_long(text: Column) -> Column:

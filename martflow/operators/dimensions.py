@@ -7,12 +7,13 @@ serves all dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.json import lenient_decimal, lenient_long, utc_timestamp
 from martflow.functions.labels import age_group, gender_name
-from martflow.operators.decode import latest_dimension, resolved_dimensions
+from martflow.operators.cdc import latest_by_key
+from martflow.operators.decode import dimension_rows, latest_dimension, resolved_dimensions
 
 DEFAULT_AS_OF = "2026-03-16"
 
@@ -89,3 +90,27 @@ def restrict_to_keys(dim: DataFrame, facts: DataFrame, dim_key: str, fact_key: s
     """Dimension rows whose key occurs in the facts, each once (a semi join, nothing collected)."""
     keys = facts.select(F.col(fact_key).alias(dim_key))
     return dim.join(keys, dim_key, "left_semi")
+
+
+VERSION_COLUMNS = ["price", "sku_name", "spu_id", "tm_id", "category3_id"]
+
+
+def sku_versions(routed: DataFrame) -> DataFrame:
+    """Every version of each SKU with the period in which it held: ``valid_from`` up to, not including, ``valid_to``.
+
+    Changes take their place by source time, however late they arrive; of several at one time the last in the feed
+    counts.  A change that alters none of ``VERSION_COLUMNS`` starts no version.  The last version has no end.
+    """
+    rows = dimension_rows(routed, "sku_info").where(F.col("id").isNotNull() & F.col("source_ms").isNotNull())
+    changes = latest_by_key(rows.select(
+        "id", "source_ms", "partition", "offset", "pos", lenient_decimal(F.col("p.price")).alias("price"),
+        F.col("p.sku_name").alias("sku_name"), lenient_long(F.col("p.spu_id")).alias("spu_id"),
+        lenient_long(F.col("p.tm_id")).alias("tm_id"), lenient_long(F.col("p.category3_id")).alias("category3_id")),
+        ["id", "source_ms"], ["partition", "offset", "pos"])
+    in_time = Window.partitionBy("id").orderBy("source_ms")
+    values = F.struct(*VERSION_COLUMNS)
+    new = ~F.lag(values).over(in_time).eqNullSafe(values)
+    versions = changes.withColumn("new", new).where("new").withColumn("valid_from", F.timestamp_millis("source_ms"))
+    valid_to = F.lead("valid_from").over(in_time)
+    return versions.select("id", "valid_from", valid_to.alias("valid_to"), *VERSION_COLUMNS,
+                           valid_to.isNull().alias("is_current"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.json import lenient_long, utc_timestamp
 from martflow.operators.cdc import CHANGE_ORDER
+from martflow.operators.joins import join_by_key
 from martflow.schemas import WIDE_COLUMNS
 
 #: Status of an order that has been paid.
@@ -35,7 +36,7 @@ def user_status_rows(flagged: DataFrame) -> DataFrame:
 def history_probe(headers: DataFrame) -> DataFrame:
     """``is_new`` when the user has no header on an earlier create_date; same-day headers are not history."""
     first_day = headers.groupBy("user_id").agg(F.min("create_date").alias("_first_date"))
-    return (headers.join(first_day, "user_id")
+    return (join_by_key(headers, first_day, "user_id", "id")
             .withColumn("is_new", F.col("create_date") == F.col("_first_date")).drop("_first_date"))
 
 
@@ -51,14 +52,14 @@ def with_user(headers: DataFrame, user: DataFrame, how: str = "inner") -> DataFr
     """Age band and gender label of the ordering user; inner drops unknown users."""
     u = user.select(F.col("id").alias("user_id"), F.col("age_group").alias("user_age_group"),
                     F.col("gender_name").alias("user_gender"))
-    return headers.join(u, "user_id", how)
+    return join_by_key(headers, u, "user_id", "id", how)
 
 
 def with_sku(lines: DataFrame, sku: DataFrame, how: str = "inner") -> DataFrame:
     """Product family, brand and category ids and names of each line's SKU."""
     s = sku.select(F.col("id").alias("sku_id"), "spu_id", "tm_id", "category3_id", "spu_name", "tm_name",
                    "category3_name")
-    return lines.join(s, "sku_id", how)
+    return join_by_key(lines, s, "sku_id", "id", how)
 
 
 def match_by_arrival(header_arrival: DataFrame, line_arrival: DataFrame, lines: DataFrame,

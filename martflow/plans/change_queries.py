@@ -114,6 +114,11 @@ def sku_denormalize(spark: SparkSession, folder: str) -> DataFrame:
         "id", "spu_id", "tm_id", "category3_id", "price", "sku_name", "spu_name", "tm_name", "category3_name")
 
 
+def sku_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each SKU, with the period in which it held."""
+    return dimensions.sku_versions(layers.Warehouse(spark, folder).catalog_routed)
+
+
 def dim_key_prune(spark: SparkSession, folder: str) -> DataFrame:
     """SKU view rows that occur on at least one decoded order line."""
     wh = layers.Warehouse(spark, folder)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from martflow.operators import decode, logs, metrics, search
 from martflow.plans import layers
 from martflow.plans.layers import DEFAULT_DAY
+from martflow.session import fresh_path
+from martflow.sinks.files import write_partitioned
 
 RANGE_START = "2026-03-05 00:00:00"
 RANGE_END = "2026-03-11 23:59:59"
@@ -79,8 +81,13 @@ def _matches(spark: SparkSession, folder: str, day: str, keyword: str) -> DataFr
 
 def sale_detail_search(spark: SparkSession, folder: str, day: str = DEFAULT_DAY, keyword: str = SEARCH_KEYWORD,
                        page: int = 2, size: int = 20) -> DataFrame:
-    """One page of a day's order lines whose product name holds every keyword, with the total."""
-    return search.sale_detail_page(_matches(spark, folder, day, keyword), page, size)
+    """One page of a day's order lines whose product name holds every keyword, with the total.
+
+    The matches are stored once, and both the page and the total are read from there.
+    """
+    path = fresh_path(spark, "search")
+    _matches(spark, folder, day, keyword).select(*search.DETAIL_COLUMNS).write.parquet(path)
+    return search.sale_detail_page(spark.read.parquet(path), page, size)
 
 
 def sale_share_by_gender(spark: SparkSession, folder: str, day: str = DEFAULT_DAY,
@@ -102,7 +109,7 @@ def province_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Records and change rows that cannot be parsed, with the reason."""
+    """Write records and change rows that cannot be parsed to a table of their own, with the reason."""
     wh = layers.Warehouse(spark, folder)
     parsed = wh.parsed_app_log
     bad_log = parsed.where(~F.col("is_object") | F.col("ts").isNull()).select(
@@ -119,4 +126,7 @@ def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     bad_dims = decode.dimension_rejects(wh.catalog_routed).select(
         F.lit(layers.CATALOG).alias("source"), "partition", "offset", "payload",
         F.concat(F.col("table"), F.lit(": unparsable id")).alias("reason"))
-    return reduce(DataFrame.unionByName, [bad_log, bad_headers, bad_lines, bad_dims])
+    rejects = reduce(DataFrame.unionByName, [bad_log, bad_headers, bad_lines, bad_dims])
+    path = fresh_path(spark, "rejects")
+    write_partitioned(rejects, path, ["source"])
+    return spark.read.schema(rejects.schema).parquet(path).select(*rejects.columns)

@@ -11,13 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.json import utc_timestamp
 from martflow.operators import cdc, dimensions, metrics, orders
 from martflow.operators.cdc import CHANGE_ORDER, DIMENSION_TABLES
 from martflow.plans import layers
 from martflow.schemas import WIDE_COLUMNS, WIDE_DDL
 from martflow.session import fresh_path
-from martflow.sinks.files import (ExactlyOnceTable, KeyedTable, read_json_topic, write_json_topic, write_partitioned, write_routed_topics)
+from martflow.sinks.files import (ExactlyOnceTable, KeyedTable, offset_ranges, read_json_topic, write_json_topic,
+                                  write_partitioned, write_routed_topics)
+from martflow.sources.topics import rows_from
 from martflow.streaming import jobs, wide
 from martflow.streaming.jobs import HeaderPaths, JobPaths
 
@@ -105,19 +106,27 @@ def sink_jdbc_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sink_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """Commit brand deltas per batch with their positions; one batch is written twice."""
+    """Commit brand deltas with the source offsets that they cover, restart from these, and write one batch again."""
     wh = layers.Warehouse(spark, folder)
-    wide_rows = wh.wide_rows().persist()
-    table = ExactlyOnceTable(fresh_path(spark, "tm-amount"))
-    cut = F.col("create_time") < utc_timestamp(F.lit("2026-03-09 00:00:00"))
-    batches = [wide_rows.where(cut), wide_rows.where(~cut)]
-    for batch_id, rows in enumerate(batches):
-        positions = rows.agg(F.max("create_time").alias("through_create_time"), F.count(F.lit(1)).alias("rows"))
-        table.commit(metrics.brand_window_deltas(rows), positions, batch_id)
-    replay = batches[1]
-    table.commit(metrics.brand_window_deltas(replay),
-                 replay.agg(F.max("create_time").alias("through_create_time"), F.count(F.lit(1)).alias("rows")), 1)
-    wide_rows.unpersist()
+    root = fresh_path(spark, "tm-amount")
+    source = wh.lines.select(F.col("id").alias("order_detail_id"), F.col("partition").alias("source_partition"),
+                             F.col("offset").alias("source_offset"))
+    wh.wide_rows().join(source, "order_detail_id").write.parquet(f"{root}/wide")
+    rows = spark.read.parquet(f"{root}/wide")
+    table = ExactlyOnceTable(f"{root}/amounts", wide.BRAND_DDL)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        table.commit(metrics.brand_window_deltas(batch), offset_ranges(batch), batch_id)
+
+    middle = rows.groupBy("source_partition").agg(F.avg("source_offset").alias("middle"))  # one row per partition
+    commit(rows.join(F.broadcast(middle), "source_partition").where("source_offset <= middle").drop("middle"), 0)
+    rest = rows_from(rows, table.next_offsets(spark), "source_partition", "source_offset")
+    commit(rest, 1)
+    commit(rest, 1)
+    return _brand_amounts(spark, table)
+
+
+def _brand_amounts(spark: SparkSession, table: ExactlyOnceTable) -> DataFrame:
     return (table.rows(spark).groupBy("stat_time", "tm_id", "tm_name")
             .agg(F.sum("amount").cast("decimal(18,2)").alias("amount")))
 
@@ -155,6 +164,11 @@ def log_route_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.log_route_job(spark, layers.topic_path(folder, layers.APP_LOG), _job_paths(spark, "log-route"))
 
 
+def event_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Page views, user actions, displayed items and errors of the event log stream."""
+    return jobs.event_log_job(spark, layers.topic_path(folder, layers.APP_LOG), _job_paths(spark, "event-log"))
+
+
 def dau_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming daily first launches per device, partitioned by event date."""
     paths = _job_paths(spark, "dau-job")
@@ -195,7 +209,7 @@ def user_dim_job(spark: SparkSession, folder: str) -> DataFrame:
 def _header_paths(spark: SparkSession, name: str) -> HeaderPaths:
     root = fresh_path(spark, name)
     return HeaderPaths(f"{root}/published", f"{root}/status", f"{root}/rejects", f"{root}/checkpoint",
-                       f"{root}/flags")
+                       f"{root}/flags", topics=f"{root}/topics")
 
 
 def _run_dimensions(spark: SparkSession, folder: str) -> Callable[[], DataFrame]:
@@ -250,11 +264,11 @@ def order_line_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run_lines(spark, folder)[0].select(*LINE_JOB_COLUMNS)
 
 
-def _run_wide(spark: SparkSession, folder: str, tolerance_seconds: int) -> DataFrame:
+def _run_wide(spark: SparkSession, folder: str, tolerance_seconds: int, root: str | None = None) -> DataFrame:
     resolved = _run_dimensions(spark, folder)
     _, hp = _run_headers(spark, folder, resolved)
     _, lp = _run_lines(spark, folder, resolved)
-    root = fresh_path(spark, f"order-wide-{tolerance_seconds}")
+    root = root or fresh_path(spark, f"order-wide-{tolerance_seconds}")
     return wide.order_wide_job(spark, hp.published, lp.published, f"{root}/table", f"{root}/topics",
                                f"{root}/checkpoint", tolerance_seconds=tolerance_seconds)
 
@@ -281,23 +295,11 @@ def stream_allocation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_amount_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-brand 3-second window deltas of the streamed wide table, committed with their source files."""
-    wide_path_rows = _run_wide(spark, folder, layers.WINDOW_JOIN_SECONDS)
+    """Per-brand 3-second window deltas of the streamed wide table, committed with their source offsets."""
     root = fresh_path(spark, "brand-amount")
-    staged = f"{root}/wide"
-    wide_path_rows.write.parquet(staged)
-    table = ExactlyOnceTable(f"{root}/tm_amount", f"stat_time timestamp, tm_id long, tm_name string, amount {metrics.AMOUNT}")
-    stream = spark.readStream.schema(wide_path_rows.schema).parquet(staged) \
-        .withColumn("_file", F.input_file_name())
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        table.commit(metrics.brand_window_deltas(batch), batch.select(F.col("_file").alias("file")).distinct(),
-                     batch_id)
-
-    from martflow.streaming.runner import run
-    run(stream.writeStream.foreachBatch(commit), f"{root}/checkpoint")
-    return (table.rows(spark).groupBy("stat_time", "tm_id", "tm_name")
-            .agg(F.sum("amount").cast("decimal(18,2)").alias("amount")))
+    _run_wide(spark, folder, layers.WINDOW_JOIN_SECONDS, root)
+    return _brand_amounts(spark, wide.brand_amount_job(spark, f"{root}/table", f"{root}/tm_amount",
+                                                       f"{root}/brand-checkpoint"))
 
 
 def stream_join_dedup(spark: SparkSession, folder: str, length: str = "24 seconds", slide: str = "3 seconds",

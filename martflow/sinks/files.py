@@ -10,7 +10,9 @@ a replay never doubles anything and no path is overwritten while it is read.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +61,52 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], mode: st
     return path
 
 
+class Version(NamedTuple):
+    """One finished snapshot: the number it was published under, and its folder."""
+    number: int
+    folder: str
+
+
+class Snapshots:
+    """Whole versions of a table.  Readers see the newest finished version, never half of one.
+
+    Each version has a folder of its own.  When it is complete, its number and folder are appended to a list, and only
+    listed versions are read.  Publishing a number again adds a version that takes the place of the earlier one.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def publish(self, df: DataFrame, number: int, partition_by: Sequence[str] = ()) -> str:
+        """Write a version and make it the current one unless a higher number is listed."""
+        spark, folder = df.sparkSession, f"{self.path}/data/{number}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by).parquet(folder)
+        entry = spark.range(1).select(F.lit(int(number)).alias("number"), F.lit(folder).alias("folder"),
+                                      F.lit(df.schema.json()).alias("schema"), F.current_timestamp().alias("at"))
+        entry.coalesce(1).write.mode("append").json(f"{self.path}/versions")
+        return folder
+
+    def newest(self, spark: SparkSession, before: int | None = None) -> Version | None:
+        """The listed version with the highest number, optionally below a bound; None if there is none."""
+        try:
+            listed = spark.read.schema("number long, folder string, at timestamp").json(f"{self.path}/versions")
+        except AnalysisException:
+            return None
+        if before is not None:
+            listed = listed.where(F.col("number") < before)
+        row = listed.orderBy(F.desc("number"), F.desc("at")).first()
+        return Version(row["number"], row["folder"]) if row else None
+
+    def read(self, spark: SparkSession, version: Version | None = None) -> DataFrame:
+        """One version, by default the newest."""
+        version = version or self.newest(spark)
+        if version is None:
+            raise ValueError(f"no version has been published under {self.path}")
+        listed = spark.read.schema("folder string, schema string").json(f"{self.path}/versions")
+        schema = listed.where(F.col("folder") == version.folder).first()["schema"]
+        return spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(version.folder)
+
+
 class KeyedTable:
     """Insert-or-replace rows by key, stored as a change log of micro-batches.
 
@@ -66,12 +114,17 @@ class KeyedTable:
     greatest tuple of those columns.  The default, the batch id, makes the
     last write win; a source order (commit time, position) makes the result
     independent of how changes were split into batches.
+
+    With ``compact_every``, the winning changes are written as a new snapshot after every so many batches.  Readers take
+    the newest finished snapshot and the batches after it, so what they read grows with the keys, not with history.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (BATCH,)):
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = (BATCH,), compact_every: int | None = None):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self.compact_every = compact_every
+        self.snapshots = Snapshots(f"{self.path}/_snapshots")
 
     def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         """Replace the contents of one batch id (a replay of the same id rewrites it).
@@ -87,15 +140,28 @@ class KeyedTable:
             spark.createDataFrame([(out.schema.json(),)], "v string").coalesce(1).write.mode("overwrite") \
                 .text(f"{self.path}/_schema")
             self._schema_kept = True
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = df.sparkSession
+            winners = latest_by_key(self.changes(spark, batch_id + 1), self.keys, self.order)
+            self.snapshots.publish(winners, batch_id, partition_by)
 
     def changes(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Every stored change, optionally only those of lower batch ids."""
+        """Stored changes, optionally only those of lower batch ids.
+
+        Changes that lost before the newest snapshot are left out.
+        """
         try:
             df = spark.read.parquet(self.path)
         except AnalysisException:
             schema = T.StructType.fromJson(json.loads(spark.read.text(f"{self.path}/_schema").first()[0]))
             df = spark.createDataFrame([], schema)
-        return df.where(F.col(BATCH) < before_batch) if before_batch is not None else df
+        if before_batch is not None:
+            df = df.where(F.col(BATCH) < before_batch)
+        version = self.snapshots.newest(spark, before_batch) if self.compact_every else None
+        if version is None:
+            return df
+        later = df.where(F.col(BATCH) > version.number)
+        return self.snapshots.read(spark, version).select(*df.columns).unionByName(later)
 
     def exists(self, spark: SparkSession) -> bool:
         try:
@@ -147,3 +213,22 @@ class ExactlyOnceTable:
     def positions(self, spark: SparkSession) -> DataFrame:
         return (self._stored(spark).where(F.col("_kind") == "position")
                 .select(BATCH, "_position"))
+
+    def next_offsets(self, spark: SparkSession) -> dict[int, int]:
+        """For each source partition, the first offset that no committed batch covers: where a restart reads on.
+
+        Takes positions as :func:`offset_ranges` makes them; there is one entry per partition of the topic.
+        """
+        try:
+            stored = self.positions(spark)
+        except AnalysisException:  # nothing was committed yet
+            return {}
+        ranges = stored.select(F.from_json("_position", "partition int, last_offset long").alias("p"))
+        ends = ranges.groupBy("p.partition").agg(F.max("p.last_offset").alias("last")).collect()
+        return {row["partition"]: row["last"] + 1 for row in ends}
+
+
+def offset_ranges(rows: DataFrame, partition: str = "source_partition", offset: str = "source_offset") -> DataFrame:
+    """The first and last source offset of a batch in each partition, to be committed with what the batch gives."""
+    return rows.groupBy(F.col(partition).alias("partition")).agg(
+        F.min(offset).alias("first_offset"), F.max(offset).alias("last_offset"))

@@ -35,13 +35,18 @@ def read_topic_from(spark: SparkSession, path: str, positions: Mapping[int, int]
     record.  The filter is a plain predicate, so parquet min/max statistics on
     ``offset`` prune row groups.
     """
-    records = read_topic(spark, path)
+    return rows_from(read_topic(spark, path), positions)
+
+
+def rows_from(records: DataFrame, positions: Mapping[int, int] | None, partition: str = "partition",
+              offset: str = "offset") -> DataFrame:
+    """Rows whose source record is at or after the saved position of its partition."""
     if not positions:
         return records
     keep = F.lit(False)
-    for partition, start in positions.items():
-        keep = keep | ((F.col("partition") == int(partition)) & (F.col("offset") >= int(start)))
-    known = F.col("partition").isin([int(p) for p in positions])
+    for number, start in positions.items():
+        keep = keep | ((F.col(partition) == int(number)) & (F.col(offset) >= int(start)))
+    known = F.col(partition).isin([int(p) for p in positions])
     return records.where(keep | ~known)
 
 

@@ -14,21 +14,24 @@ All paths are arguments: a job owns its output and checkpoint folders.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.time import utc_date
-from martflow.operators import cdc, decode, dimensions, logs, orders
+from martflow.operators import cdc, decode, dimensions, events, logs, orders
 from martflow.operators.cdc import CHANGE_ORDER
 from martflow.schemas import COMMON_FIELDS
-from martflow.sinks.files import BATCH, KeyedTable
+from martflow.sinks.files import BATCH, KeyedTable, Snapshots, write_json_topic
 from martflow.sources.topics import stream_topic
 from martflow.streaming.runner import for_each_batch, run
 
+#: Maintained tables are compacted after so many micro-batches.
+COMPACT_EVERY = 20
+USER_BUCKETS = 64
 CHANGE_LOG_COLUMNS = ["table", "op", "payload", "partition", "offset", "pos", "source_ms", "timestamp", "topic"]
 
 
@@ -65,6 +68,27 @@ def log_route_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFram
     return spark.read.schema(routed.schema).parquet(paths.output).select("partition", "offset", "kind", "value")
 
 
+def event_log_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
+    """Page views, actions, displays and errors of the event log, each kind in a table of its own.
+
+    Records of equal text are copies.  A copy has the keys of the first one, so it adds nothing however late it comes.
+    """
+    parsed = logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch))
+    records = logs.route_kind(parsed).where("kind = 'event'").select("value")
+    tables = {kind: KeyedTable(f"{paths.output}/{kind}", ["record", "pos"]) for kind in events.ITEM_KINDS}
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        items = events.event_items(batch).dropDuplicates(["record", "kind", "pos"]).persist()
+        try:
+            for kind, table in tables.items():
+                table.write(items.where(F.col("kind") == kind), batch_id)
+        finally:
+            items.unpersist()
+
+    run(for_each_batch(records, commit), paths.checkpoint, processing_time=paths.processing_time)
+    return reduce(DataFrame.unionByName, [table.read(spark) for table in tables.values()]).select(*events.ITEM_COLUMNS)
+
+
 def change_route_job(spark: SparkSession, source: str, paths: JobPaths, array_envelopes: bool) -> DataFrame:
     """Unwrap change envelopes, keep the warehouse rows and publish each to ``ods_<table>``."""
     records = stream_topic(spark, source, paths.files_per_batch)
@@ -78,19 +102,19 @@ def change_route_job(spark: SparkSession, source: str, paths: JobPaths, array_en
 def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "36 hours") -> DataFrame:
     """Daily active devices: each device's first launch per UTC day, filed under that day.
 
-    The dedup state is a streaming aggregate keyed by (day window, device)
-    and expires once the watermark passes the end of the day plus
-    ``lateness``.  Every micro-batch's changed minima go to a keyed table
-    partitioned by ``log_date``; reading resolves the smallest
-    ``(ts, partition, offset)`` per key, so replays and batch splits change
-    nothing.
+    The dedup state is a streaming aggregate keyed by device, event day and
+    arrival day.  It expires by arrival time, once the watermark passes the end
+    of the arrival day plus ``lateness``, so a device whose clock is days ahead
+    makes no other launch late.  Every micro-batch's changed minima go to a
+    keyed table partitioned by ``log_date``; reading resolves the smallest
+    ``(ts, partition, offset)`` per key, so replays, batch splits and arrival
+    days change nothing.
     """
     launch = logs.launches(logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch)))
-    launch = launch.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", lateness)
-    first = F.min(F.struct("ts", "partition", "offset", *[c for c in COMMON_FIELDS if c != "mid"], "log_date",
-                           "log_hour"))
-    agg = (launch.groupBy(F.window("event_time", "1 day").alias("day"), "mid").agg(first.alias("f"))
-           .select("mid", "f.*"))
+    first = F.min(F.struct("ts", "partition", "offset", *[c for c in COMMON_FIELDS if c != "mid"], "log_hour"))
+    agg = (launch.withWatermark("timestamp", lateness)
+           .groupBy(F.window("timestamp", "1 day").alias("arrived"), "log_date", "mid").agg(first.alias("f"))
+           .select("log_date", "mid", "f.*"))
     table = KeyedTable(paths.output, ["log_date", "mid"], ["_neg_ts", "_neg_partition", "_neg_offset"])
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -103,19 +127,23 @@ def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "
             .select("log_date", "mid", "log_hour", *[c for c in COMMON_FIELDS if c != "mid"], "ts"))
 
 
-def dimension_job(spark: SparkSession, source: str, paths: JobPaths, tables: tuple[str, ...]) -> KeyedTable:
+def dimension_job(spark: SparkSession, source: str, paths: JobPaths, tables: tuple[str, ...],
+                  after_batch: Callable[[KeyedTable, int], None] | None = None) -> KeyedTable:
     """Upsert the chosen dimension tables by id from the catalog change stream.
 
     Changes are kept as a keyed change log ordered by source commit time and
     feed position, so the resolved table does not depend on batch splits.
+    ``after_batch`` is called with the table and the batch id when the changes of a batch are stored.
     """
     rows = cdc.routed(cdc.object_record_rows(stream_topic(spark, source, paths.files_per_batch)))
     rows = rows.where(F.col("table").isin(list(tables))).select(*CHANGE_LOG_COLUMNS)
-    table = KeyedTable(paths.output, ["table", "payload_id"], CHANGE_ORDER)
+    table = KeyedTable(paths.output, ["table", "payload_id"], CHANGE_ORDER, compact_every=COMPACT_EVERY)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumn("payload_id", F.get_json_object("payload", "$.id"))
         table.write(keyed, batch_id)
+        if after_batch:
+            after_batch(table, batch_id)
 
     run(for_each_batch(rows.writeStream, commit), paths.checkpoint, processing_time=paths.processing_time)
     return table
@@ -127,16 +155,20 @@ def dimension_rows(spark: SparkSession, table: KeyedTable, before_batch: int | N
 
 
 def dim_refresh_job(spark: SparkSession, source: str, paths: JobPaths, view_path: str) -> DataFrame:
-    """Keep the five catalog dimensions current and publish the denormalized SKU view.
+    """Keep the five catalog dimensions current and publish the denormalized SKU view after every micro-batch.
 
-    The view is derived after the upserts of each run and written as a fresh
-    snapshot below ``view_path``, never over one that is being read.
+    Each view is a new version below ``view_path``.  Readers take the newest finished one with
+    ``Snapshots(view_path).read(spark)``, so they never see half of a view.
     """
-    snapshot = f"{view_path}/{uuid.uuid4().hex}"
-    table = dimension_job(spark, source, paths,
-                          ("spu_info", "base_trademark", "base_category3", "base_province", "sku_info"))
-    dimensions.sku_view(dimensions.resolve(dimension_rows(spark, table)), "left").write.parquet(snapshot)
-    return spark.read.parquet(snapshot)
+    views = Snapshots(view_path)
+
+    def publish(table: KeyedTable, batch_id: int) -> None:
+        rows = dimension_rows(spark, table, batch_id + 1)
+        views.publish(dimensions.sku_view(dimensions.resolve(rows), "left"), batch_id)
+
+    dimension_job(spark, source, paths,
+                  ("spu_info", "base_trademark", "base_category3", "base_province", "sku_info"), publish)
+    return views.read(spark)
 
 
 def province_dim_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
@@ -152,7 +184,10 @@ def user_dim_job(spark: SparkSession, source: str, paths: JobPaths, as_of: str =
 
 @dataclass
 class HeaderPaths:
-    """Outputs of the header and line jobs: published rows, user status, flags, rejects, checkpoint."""
+    """Outputs of the header and line jobs: published rows, user status, flags, rejects, checkpoint.
+
+    ``topics`` is the folder of the JSON topics ``dwd_order_info`` and ``dwd_order_detail``; without it none is written.
+    """
     published: str
     status: str
     rejects: str
@@ -160,6 +195,12 @@ class HeaderPaths:
     flags: str | None = None
     files_per_batch: int | None = None
     processing_time: str | None = None
+    topics: str | None = None
+
+    def publish(self, rows: DataFrame, topic: str, batch_id: int) -> None:
+        """Write a batch to its own folder of a topic, where a replay takes its place."""
+        if self.topics:
+            write_json_topic(rows, self.topics, f"{topic}/{BATCH}={batch_id}", mode="overwrite")
 
 
 def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths,
@@ -171,11 +212,13 @@ def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths,
     its user in its batch; a header that is delivered again keeps its flag.
     ``province`` and ``user`` are called in every batch, so new entries are found.
     Status rows are recorded before enrichment, in the batch's own partition,
-    so a replay reads the same history and gives the same flags.
+    so a replay reads the same history and gives the same flags.  They lie in
+    buckets by user, and a batch reads only the buckets of its own users.
     """
     trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source, paths.files_per_batch)))
     parsed = decode.parse_headers(trade)
-    status = KeyedTable(paths.status, ["user_id"])
+    status = KeyedTable(paths.status, ["user_id"], compact_every=COMPACT_EVERY)
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
     published = KeyedTable(paths.published, ["id", "arrival"])
     rejects = KeyedTable(paths.rejects, ["partition", "offset", "pos"])
 
@@ -190,19 +233,22 @@ def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths,
             headers = cdc.latest_by_key(good, ["id"])
             flagged = orders.first_order_flags(headers)
             if status.exists(spark):
-                seen = status.changes(spark, before_batch=batch_id).groupBy("user_id").agg(
-                    F.min_by("order_id", BATCH).alias("_first_id"))
+                own = [row[0] for row in flagged.select(bucket).distinct().collect()]  # USER_BUCKETS numbers at most
+                seen = status.changes(spark, before_batch=batch_id).where(F.col("bucket").isin(own)) \
+                    .groupBy("user_id").agg(F.min_by("order_id", BATCH).alias("_first_id"))
                 flagged = (flagged.join(seen, "user_id", "left")
                            .withColumn("is_first_order", F.when(F.col("_first_id").isNull(), F.col("is_first_order"))
                                        .otherwise(F.col("id") == F.col("_first_id")))
                            .drop("_first_id"))
             flagged = flagged.persist()
             status.write(flagged.where("is_first_order").select(
-                "user_id", F.lit(True).alias("is_consumed"), F.col("id").alias("order_id")), batch_id)
+                "user_id", F.lit(True).alias("is_consumed"), F.col("id").alias("order_id"), bucket.alias("bucket")),
+                batch_id, partition_by=["bucket"])
             if paths.flags:
                 KeyedTable(paths.flags, ["id"]).write(flagged.select("id", "user_id", "is_first_order"), batch_id)
             enriched = orders.with_user(orders.with_province(flagged, province()), user())
             published.write(enriched.join(arrivals, "id"), batch_id)
+            paths.publish(enriched, "dwd_order_info", batch_id)
             flagged.unpersist()
         finally:
             batch.unpersist()
@@ -220,7 +266,7 @@ def order_line_job(spark: SparkSession, source: str, paths: HeaderPaths,
                    sku: Callable[[], DataFrame]) -> DataFrame:
     """Decode order lines, attach the SKU view and publish ``dwd_order_detail``; bad rows to rejects.
 
-    ``sku`` is called in every batch, so new SKUs are found.
+    ``sku`` is called in every batch, so new SKUs are found.  A line whose latest version is bad counts as bad.
     """
     trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source, paths.files_per_batch)))
     parsed = decode.parse_lines(trade)
@@ -232,18 +278,23 @@ def order_line_job(spark: SparkSession, source: str, paths: HeaderPaths,
         try:
             rejects.write(batch.where(F.col("reason").isNotNull()).select(
                 F.lit("trade_binlog").alias("source"), "partition", "offset", "pos", "payload",
-                F.concat(F.lit("order_detail: "), "reason").alias("reason")), batch_id)
+                F.concat(F.lit("order_detail: "), "reason").alias("reason"), "source_ms", "id"), batch_id)
             good = batch.where(F.col("reason").isNull()).drop("reason", "payload")
             enriched = orders.with_sku(good, sku()).withColumn("arrival", F.col("timestamp"))
             published.write(enriched, batch_id)
+            paths.publish(enriched, "dwd_order_detail", batch_id)
         finally:
             batch.unpersist()
 
     run(for_each_batch(parsed.writeStream, commit), paths.checkpoint, processing_time=paths.processing_time)
-    return published_lines(spark, paths.published)
+    return published_lines(spark, paths.published, paths.rejects)
 
 
-def published_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Enriched lines as published: the latest version of each id."""
+def published_lines(spark: SparkSession, path: str, rejects_path: str) -> DataFrame:
+    """Enriched lines as published: the latest version of each id, unless a later one was rejected."""
     rows = KeyedTable(path, ["id"]).changes(spark).drop(BATCH, "arrival")
-    return cdc.latest_by_key(rows, ["id"], CHANGE_ORDER).drop(*[c for c in CHANGE_ORDER if c != "timestamp"])
+    latest = cdc.latest_by_key(rows, ["id"], CHANGE_ORDER)
+    bad = KeyedTable(rejects_path, ["id"]).changes(spark).where(F.col("id").isNotNull()) \
+        .groupBy("id").agg(F.max(F.struct(*CHANGE_ORDER)).alias("_bad"))
+    kept = latest.join(bad, "id", "left").where(F.col("_bad").isNull() | (F.col("_bad") < F.struct(*CHANGE_ORDER)))
+    return kept.drop("_bad", *CHANGE_ORDER)
