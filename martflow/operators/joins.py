@@ -39,13 +39,15 @@ def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, spread_by: str, how
     values = [c for c in keyed.columns if c != key]
     taken = rows.columns + keyed.columns
     early, late, slot = (_unused(taken, name) for name in ("early", "late", "slot"))
-    packed = F.struct(F.lit(True).alias("found"), *[F.col(f"`{c}`") for c in values])
+    packed = F.struct(F.lit(True).alias(_unused(values, "found")), *[F.col(f"`{c}`") for c in values])
     frequent = keyed.join(F.broadcast(frequent_keys(rows, key, keys, least_rows)), key, "left_semi")
     first = rows.join(F.broadcast(frequent.select(key, packed.alias(early))), key, "left")
-    # A row that is matched already, or has no key, needs no partner: its slot has none.
+    # A row that is matched already, or has no key, needs no partner: no keyed row has its slot.  The other slots follow
+    # from the key, as a constant would be dropped from the join's keys and not deal any rows.
     done = F.col(early).isNotNull() | F.col(key).isNull()
-    dealt = first.withColumn(slot, F.when(done, 1 + F.pmod(F.xxhash64(spread_by), F.lit(SLOTS))).otherwise(F.lit(0)))
-    rest = keyed.select(key, F.lit(0).cast("long").alias(slot), packed.alias(late))
+    own = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    dealt = first.withColumn(slot, F.when(done, SLOTS + F.pmod(F.xxhash64(spread_by), F.lit(SLOTS))).otherwise(own))
+    rest = keyed.select(key, own.alias(slot), packed.alias(late))
     match = F.coalesce(early, late)
     joined = dealt.join(rest, [key, slot], "left")
     if how == "inner":

@@ -6,7 +6,8 @@ from martflow.plans import layers
 from martflow.plans import sink_queries as sinkq
 from martflow.schemas import WIDE_COLUMNS
 from martflow.session import fresh_path
-from martflow.sinks.files import ExactlyOnceTable, KeyedTable
+from martflow.sinks.files import ExactlyOnceTable, KeyedTable, offset_ranges
+from martflow.sources.topics import rows_from
 
 
 def test_json_topic_round_trip_is_exact(spark, sf001):
@@ -57,3 +58,28 @@ def test_partitioned_wide_table_round_trip(spark, sf001):
     back = sinkq.sink_jdbc_append(spark, sf001)
     written = layers.Warehouse(spark, sf001).wide_rows()
     assert back.exceptAll(written).count() == 0 and written.exceptAll(back).count() == 0
+
+
+def test_compacted_table_reads_the_same(spark):
+    """Compacting every second batch leaves each key's winner, also for a replay that reads lower batches only."""
+    rows = spark.range(12).selectExpr("id % 3 AS k", "id AS seq")
+    plain, compacted = (KeyedTable(fresh_path(spark, "keyed"), ["k"], ["seq"], compact_every=n) for n in (None, 2))
+    for batch in range(6):
+        for table in (plain, compacted):
+            table.write(rows.where(F.col("seq").between(2 * batch, 2 * batch + 1)), batch)
+    assert compacted.changes(spark).count() == 3 < plain.changes(spark).count() == 12
+    for before in (None, 1, 3, 4):
+        expected = sorted(tuple(r) for r in plain.read(spark, before).select("k", "seq").collect())
+        assert sorted(tuple(r) for r in compacted.read(spark, before).select("k", "seq").collect()) == expected
+
+
+def test_restart_reads_from_the_committed_offsets(spark):
+    table = ExactlyOnceTable(fresh_path(spark, "offsets"), "amount long")
+    assert table.next_offsets(spark) == {}
+    rows = spark.createDataFrame([(0, 5, 1), (0, 9, 2), (1, 3, 4), (0, 10, 8), (1, 4, 16)],
+                                 "source_partition int, source_offset long, amount long")
+    table.commit(rows.where("source_offset in (5, 9, 3)").select("amount"),
+                 offset_ranges(rows.where("source_offset in (5, 9, 3)")), 0)
+    assert table.next_offsets(spark) == {0: 10, 1: 4}
+    rest = rows_from(rows, table.next_offsets(spark), "source_partition", "source_offset")
+    assert sorted(r["amount"] for r in rest.collect()) == [8, 16]
