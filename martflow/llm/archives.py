@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm.tables import spread_join
+from martflow.llm.tables import written
+from martflow.operators.joins import join_by_key
 
 #: Shorter payloads are always stored, since a revisit record would not save anything.
 LEAST_SHARED_BYTES = 100
@@ -44,7 +45,8 @@ def with_first_copies(captures: DataFrame) -> DataFrame:
     captures = captures.withColumn("digest", F.sha2("payload", 256))
     repeated = captures.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest") \
         .agg(F.min("key").alias("first_key"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    return spread_join(captures, repeated, "digest", "key")
+    # Stored, the list has a known size: a short one is broadcast, and the payloads stay where they are.
+    return join_by_key(captures, written(repeated, "repeated-payloads"), "digest", "key", "left")
 
 
 def write_archives(captures: DataFrame, path: str) -> None:
@@ -55,7 +57,8 @@ def write_archives(captures: DataFrame, path: str) -> None:
     payloads of ``LEAST_SHARED_BYTES`` or more, that with the smallest key is
     stored, and the others are revisits that refer to it.  Keys are unique.
     """
-    rows = with_first_copies(captures.withColumn("payload", F.coalesce("payload", F.lit(b""))))
+    rows = with_first_copies(captures.select("key", "uri", "date", "request", "metadata",
+                                             F.coalesce("payload", F.lit(b"")).alias("payload")))
     ident, is_revisit = record_id("response", "key"), F.col("first_key") < F.col("key")
     date = F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss'Z'")
     uri = F.regexp_replace("uri", r"[\r\n]", "")

@@ -12,15 +12,17 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
-from martflow.llm.tables import slices
+from martflow.llm.tables import slices, unused_name
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -31,8 +33,8 @@ LATIN_PIECES = re.compile(SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[^\s{LETT
                           .replace(r"\p{L}", f"[{LETTERS}]").replace(r"\p{N}", "[0-9]"))
 ALL_PIECES = regex.compile(SPLIT_PATTERN)
 NO_PAIR = np.iinfo(np.int64).max
-CACHED_PIECES = 200_000
-CELLS = 1 << 20
+CACHED_PIECES = 100_000
+CELLS = 1 << 18
 
 
 class Numbers(dict):
@@ -183,6 +185,36 @@ def token_ids(spark: SparkSession, codec: BytePairCodec, text: str | Column) ->
     return encode.asNondeterministic()(text)  # so that a plan which uses the ids twice makes them once
 
 
+def with_tokens(documents: DataFrame, codec: BytePairCodec, text_column: str = "text") -> DataFrame:
+    """Replace the texts by ``token_ids``, and tell in ``decodes_to_text`` whether these decode to the text.
+
+    Null counts as empty.  All other columns stay; names that are taken get underscores in front.  Texts are encoded and
+    decoded in one step and leave it in small batches, so a task holds few of them at a time.
+    """
+    kept = documents.drop(text_column)
+    ids, decodes = unused_name(kept, "token_ids"), unused_name(kept, "decodes_to_text")
+    shared = documents.sparkSession.sparkContext.broadcast(codec)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, done = batch.column(batch.num_columns - 1), 0
+            others = batch.select(list(range(batch.num_columns - 1)))
+            for start in range(0, len(batch), 1000):
+                for part in slices(texts[start:start + 1000].to_pylist(), 500_000):
+                    part = [text or "" for text in part]
+                    tokens = [np.frombuffer(p, "<i4") for p in shared.value.encode_packed(part)]
+                    exact = [shared.value.decode(t.tolist()) == text.encode("utf-8", "surrogatepass")
+                             for t, text in zip(tokens, part)]
+                    ends = pa.array(np.cumsum([0, *map(len, tokens)]), pa.int32())
+                    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens)))
+                    columns = [*others.slice(done, len(part)).columns, lists, pa.array(exact, pa.bool_())]
+                    yield pa.RecordBatch.from_arrays(columns, [*others.schema.names, ids, decodes])
+                    done += len(part)
+
+    schema = StructType([*kept.schema.fields, StructField(ids, ArrayType(IntegerType())), StructField(decodes, BooleanType())])
+    return documents.select(*kept.columns, text_column).mapInArrow(encode, schema)
+
+
 def token_text(spark: SparkSession, codec: BytePairCodec, ids: str | Column) -> Column:
     """Column of the bytes that arrays of token ids decode to; null stays null."""
     shared = spark.sparkContext.broadcast(codec)

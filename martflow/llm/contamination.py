@@ -52,9 +52,16 @@ class Passages:
             at = [start + np.arange(len(n) - size + 1) for start, n in zip(self.starts, numbers)
                   if min(self.window, len(n)) == size]
             at = np.concatenate(at)
-            hashes = self.rolled(self.ids, size)[at]
+            # Each distinct window is kept once, with all items that have it, however often its words repeat.
+            _, first, window = np.unique(np.lib.stride_tricks.sliding_window_view(self.ids, size)[at], axis=0,
+                                         return_index=True, return_inverse=True)
+            owners = [set() for _ in first]
+            item = np.searchsorted(self.starts, at, "right") - 1
+            for pair in np.unique(window.ravel() * len(self.items) + item).tolist():
+                owners[pair // len(self.items)].add(self.items[pair % len(self.items)][0])
+            hashes = self.rolled(self.ids, size)[at[first]]
             order = np.argsort(hashes, kind="stable")
-            self.windows[size] = hashes[order], at[order]
+            self.windows[size] = hashes[order], at[first][order], [owners[i] for i in order.tolist()]
 
     @staticmethod
     def rolled(ids: np.ndarray, size: int) -> np.ndarray:
@@ -68,16 +75,16 @@ class Passages:
     def find(self, ids: np.ndarray) -> list[tuple[int, int, set[str]]]:
         """(first position, size, items) of every window that occurs in a run of word numbers."""
         hits = []
-        for size, (known, at) in self.windows.items():
+        for size, (known, at, owners) in self.windows.items():
             hashes = self.rolled(ids, size)
             if len(hashes):
                 low = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
                 for start in np.flatnonzero(known[low] == hashes).tolist():
-                    same = at[low[start]:np.searchsorted(known, hashes[start], "right")].tolist()
-                    same = [w for w in same if np.array_equal(self.ids[w:w + size], ids[start:start + size])]
-                    if same:
-                        owners = np.searchsorted(self.starts, same, "right") - 1
-                        hits.append((start, size, {self.items[i][0] for i in owners.tolist()}))
+                    window = low[start]
+                    while window < len(known) and known[window] == hashes[start]:
+                        if np.array_equal(self.ids[at[window]:at[window] + size], ids[start:start + size]):
+                            hits.append((start, size, owners[window]))
+                        window += 1
         return sorted(hits, key=lambda hit: hit[0])
 
     def scan(self, texts: list[str | None]) -> list[dict]:

@@ -27,7 +27,7 @@ WORD_START = "▁"
 LONGEST_WORD = 24
 #: Chance of a single letter that is not in the vocabulary, in every language.
 UNSEEN_LETTER = 1e-7
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 #: Bound of the training sample: documents of each language.
 LANGUAGE_ROWS = 2000
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)

@@ -21,8 +21,11 @@ PLACES = (CHUNK - WIDTH) // STEP + 1
 FEWEST = 16
 LAGS = range(3, OVERLAP - 16)
 BLOCK = 256
-#: Bounds of the training sample: rows of each class, and bytes of a document that is used for training.
-CLASS_ROWS, TRAINING_BYTES = 1000, 20_000
+#: Bound of the training sample: rows of each class.
+CLASS_ROWS = 1000
+#: A longer text is represented in training by so many parts of it, evenly spread, of this length together.
+TRAINING_LENGTH = 20_000
+TRAINING_PARTS = 10
 STEPS, BATCH, RATE, DECAY = 250, 32, 0.01, 0.01
 
 
@@ -158,7 +161,7 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     """Fit the network on a bounded sample of labelled documents.
 
     The sample has about ``class_rows`` documents of each class (1 is good, 0
-    is bad), chosen by the hash of their id, without texts over ``TRAINING_BYTES``.
+    is bad), chosen by the hash of their id.  Of a text over ``TRAINING_LENGTH`` it has parts from all over the text.
     Rows with a null id or label teach nothing.  Scores are calibrated to the share of good documents among
     all labels.  Without both classes the network stays a constant: the share of good documents, or 0.5.
     """
@@ -171,8 +174,12 @@ def train(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", te
     rate = F.when(F.col("label") == 1, class_rows / max(1, counts.get(1, 0))) \
         .otherwise(class_rows / max(1, counts.get(0, 0)))
     sample = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < rate * 1_000_000)
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")) \
-        .where(F.octet_length("text") <= TRAINING_BYTES).join(F.broadcast(sample), "id") \
+    text, length = F.col(text_column), F.length(text_column)
+    parts = [text.substr((length * part / TRAINING_PARTS).cast("int") + 1, F.lit(TRAINING_LENGTH // TRAINING_PARTS))
+             for part in range(TRAINING_PARTS)]
+    shorter = F.when(length > TRAINING_LENGTH, F.concat_ws(" ", *parts)).otherwise(text)
+    rows = documents.where(text.isNotNull()).select(F.col(id_column).alias("id"), shorter.alias("text")) \
+        .join(F.broadcast(sample), "id") \
         .select("id", "text", "label").collect()
     rows.sort()
     classes = np.array([r["label"] for r in rows], np.float32)

@@ -38,7 +38,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     The number in the last part of a page's path names the document that it was made from.
     """
     pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
-    number = F.regexp_extract(url_filters.url_parts("url")[1], r"/(\d{1,18})(?:\.html)?/?$", 1)
+    number = F.regexp_extract(url_filters.url_parts("url")[1], r"/(\d+)(?:\.html)?/?$", 1)
     numbered = pages.select("url", number.try_cast("bigint").alias("doc_id"))
     labelled = numbered.join(labels, "doc_id").select(
         "url", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
