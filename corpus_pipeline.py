@@ -24,9 +24,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters, and those whose language is unclear among the ones that the corpus names."""
-    found = unused_name(docs, "found")
-    return docs.withColumn(found, languages.language(languages.train(docs), spark, "text")) \
+    """Drop documents without letters, and those whose language is unclear among the ones that the corpus names.
+
+    A corpus that names no language stays whole.
+    """
+    models, found = languages.train(docs), unused_name(docs, "found")
+    if not models.languages:
+        return docs
+    return docs.withColumn(found, languages.language(models, spark, "text")) \
         .where((F.col(f"{found}.language") != languages.UNKNOWN) & (F.col(f"{found}.score") >= LEAST_CERTAINTY)) \
         .drop(found)
 
@@ -43,12 +48,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document (doc_id, lang, source, n_tokens, token_ids), and whether they decode to its text."""
-    codec = byte_pairs.BytePairCodec.from_file()
-    ids = docs.select("doc_id", "lang", "source", "text", byte_pairs.token_ids(
-        spark, codec, F.coalesce("text", F.lit(""))).alias("token_ids"))
-    return ids.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids",
-                      (byte_pairs.token_text(spark, codec, "token_ids") == F.coalesce("text", F.lit(""))
-                       .cast("binary")).alias("decodes_to_text"))
+    ids = byte_pairs.with_tokens(docs.select("doc_id", "lang", "source", "text"), byte_pairs.BytePairCodec.from_file())
+    return ids.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "decodes_to_text")
 
 
 STAGES = [
