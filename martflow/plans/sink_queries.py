@@ -335,6 +335,12 @@ def stream_join_dedup(spark: SparkSession, folder: str, length: str = "24 second
     return spark.read.parquet(paths.output).select("order_id", "order_detail_id")
 
 
+def stream_unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Headers and lines that found no partner within the buffered join's reach, as the stream gives them up."""
+    return jobs.buffered_join_job(spark, layers.topic_path(folder, layers.TRADE), _job_paths(spark, "buffered-join"),
+                                  layers.BUFFERED_JOIN_SECONDS)
+
+
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Run the log routing job, stop, and start it again on the same checkpoint.
 

@@ -257,6 +257,33 @@ def order_header_job(spark: SparkSession, source: str, paths: HeaderPaths,
     return published_headers(spark, paths.published)
 
 
+def buffered_join_job(spark: SparkSession, source: str, paths: JobPaths, tolerance_seconds: int = 600,
+                      watermark: str = "10 minutes") -> DataFrame:
+    """Match headers and lines that arrive within ``tolerance_seconds``, and report the rest: (side, id, order_id).
+
+    A full outer join of two streams keeps each row until the watermark shows that no partner can arrive any more; then
+    it comes out alone.  Rows that are still waiting when the job stops stay in its checkpoint.  A row that was
+    delivered several times counts as matched if any copy is.
+    """
+    trade = cdc.routed(cdc.array_envelope_rows(stream_topic(spark, source, paths.files_per_batch)))
+    h = decode.parse_headers(trade).where(F.col("reason").isNull()) \
+        .select(F.col("id").alias("header_id"), F.col("timestamp").alias("h_arrival")).withWatermark("h_arrival", watermark)
+    ln = decode.parse_lines(trade).where(F.col("reason").isNull()) \
+        .select(F.col("id").alias("line_id"), "order_id", F.col("timestamp").alias("l_arrival")) \
+        .withWatermark("l_arrival", watermark)
+    reach = F.expr(f"INTERVAL {tolerance_seconds} SECONDS")
+    near = (F.col("l_arrival") >= F.col("h_arrival") - reach) & (F.col("l_arrival") <= F.col("h_arrival") + reach)
+    pairs = h.join(ln, (F.col("header_id") == F.col("order_id")) & near, "full_outer").select("header_id", "line_id", "order_id")
+    run(pairs.writeStream.format("parquet"), paths.checkpoint, path=paths.output, processing_time=paths.processing_time)
+    found = spark.read.schema(pairs.schema).parquet(paths.output)
+    matched = found.where("header_id is not null and line_id is not null")
+    alone_headers = found.where("line_id is null").join(matched, "header_id", "left_anti") \
+        .select(F.lit("header").alias("side"), F.col("header_id").alias("id"), F.col("header_id").alias("order_id"))
+    alone_lines = found.where("header_id is null").join(matched, "line_id", "left_anti") \
+        .select(F.lit("line").alias("side"), F.col("line_id").alias("id"), "order_id")
+    return alone_headers.union(alone_lines).distinct()
+
+
 def published_headers(spark: SparkSession, path: str) -> DataFrame:
     """Enriched headers as published, one row per id."""
     return cdc.latest_by_key(KeyedTable(path, ["id"]).changes(spark).drop(BATCH, "arrival"), ["id"], [])

@@ -6,6 +6,8 @@ from martflow.plans import change_queries as changeq
 from martflow.plans import layers
 from martflow.plans import report_queries as reportq
 from martflow.operators import orders
+from martflow.streaming import jobs
+from martflow.streaming.jobs import JobPaths
 
 
 def _canal(table, rows, es=1773000000000, type_="INSERT"):
@@ -112,3 +114,31 @@ def test_status_flow_follows_source_time(spark, topics):
     rows = {r["id"]: (r["order_status"], r["seconds_to_payment"])
             for r in changeq.order_status_flow(spark, topics.root).collect()}
     assert rows == {1: ("1003", 90), 2: ("1001", None)}
+
+
+def test_unmatched_rows_come_out_when_the_watermark_passes(spark, topics, tmp_path):
+    """Order 1 has its line, also if a late copy of it has none; order 2 and line 30 stay alone; order 9 still waits."""
+    topics.write("trade_binlog", [
+        (0, 0, "2026-03-09 10:00:00", _canal("order_info", [_header(i, 11, "2026-03-09 10:00:00") for i in (1, 2)])),
+        (0, 1, "2026-03-09 10:09:00", _canal("order_detail", [_line(10, 1), _line(30, 3)])),
+        (0, 2, "2026-03-09 11:00:00", _canal("order_info", [_header(1, 11, "2026-03-09 10:00:00")])),
+        (0, 3, "2026-03-09 15:00:00", _canal("order_info", [_header(9, 11, "2026-03-09 15:00:00")])),
+        (0, 4, "2026-03-09 15:00:01", _canal("order_detail", [_line(90, 8)])),
+    ])
+    paths = JobPaths(str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    rows = jobs.buffered_join_job(spark, f"{topics.root}/trade_binlog.parquet", paths)
+    assert sorted(tuple(r) for r in rows.collect()) == [("header", 2, 2), ("line", 30, 3)]
+
+
+def test_window_and_json_forms_of_orders(spark, topics):
+    """A line lies in the eight windows of 24 seconds that cover its first arrival; headers turn into compact JSON."""
+    topics.write("trade_binlog", [
+        (0, 0, "2026-03-09 10:00:00", _canal("order_info", [_header(1, 11, "2026-03-09 10:00:00")])),
+        (0, 1, "2026-03-09 10:00:25", _canal("order_detail", [_line(10, 1)])),
+        (0, 2, "2026-03-09 10:05:00", _canal("order_detail", [_line(10, 1)]))])
+    windows = sorted((r["window_start"].second, r["window_end"].second)
+                     for r in changeq.stream_sliding_window(spark, topics.root).collect())
+    assert windows == [(second, second + 24) for second in range(3, 25, 3)]
+    text = changeq.row_to_json(spark, topics.root).first()["json"]
+    assert text.startswith('{"id":1,"user_id":11,"province_id":1,"order_status":"1001","final_total_amount":100.00,')
+    assert [r["topic"] for r in changeq.src_multi_topic(spark, topics.root).collect()] == ["trade_binlog"] * 3
