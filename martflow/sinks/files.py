@@ -208,7 +208,12 @@ class ExactlyOnceTable:
         return self._stored(spark).where(F.col("_kind") == "row").drop("_kind", "_position", BATCH)
 
     def _stored(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path) if self.schema else spark.read.parquet(self.path)
+        if not self.schema:
+            return spark.read.parquet(self.path)
+        try:
+            return spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:  # nothing was committed yet
+            return spark.createDataFrame([], self.schema)
 
     def positions(self, spark: SparkSession) -> DataFrame:
         return (self._stored(spark).where(F.col("_kind") == "position")
