@@ -7,7 +7,6 @@ they belong to in ``WARC-Concurrent-To``.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
