@@ -42,6 +42,19 @@ def new_devices(first_days: DataFrame, day: str) -> DataFrame:
     return n.select(_day(day).alias("dt"), F.col("new_mid").cast("bigint"))
 
 
+def device_retention(launch_rows: DataFrame) -> DataFrame:
+    """How many devices of each first-launch day have a launch so many days later; day 0 is the first day itself."""
+    days = launch_rows.select("log_date", "mid").distinct()
+    cohort_date = F.min("log_date").over(Window.partitionBy("mid"))
+    active = (days.select("log_date", cohort_date.alias("cohort_date"))
+              .groupBy("cohort_date", F.date_diff("log_date", "cohort_date").alias("day_no"))
+              .agg(F.count(F.lit(1)).alias("active")))
+    # The whole cohort is active on its first day, and never more than that later.
+    size = F.max("active").over(Window.partitionBy("cohort_date"))
+    return (active.withColumn("cohort_size", size).withColumn("retention", F.col("active") / F.col("cohort_size"))
+            .select("cohort_date", "day_no", "cohort_size", "active", "retention"))
+
+
 def order_amount_total(wide: DataFrame, day: str, measure: str = "final_detail_amount") -> DataFrame:
     """Paid amount of a day.  ``measure="final_total_amount"`` sums the header total once per line."""
     s = wide.where(F.col("create_date") == _day(day)).agg(F.sum(measure).alias("order_amount"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators import decode, logs, metrics, search
+from martflow.operators import decode, events, logs, metrics, orders, sales, search
 from martflow.plans import layers
 from martflow.plans.layers import DEFAULT_DAY
 from martflow.session import fresh_path
@@ -108,6 +108,31 @@ def province_sales(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.province_sales(wh.wide_rows())
 
 
+def refund_adjusted_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per province and brand, net of the orders that were cancelled later."""
+    wh = layers.Warehouse(spark, folder)
+    return sales.net_revenue(wh.wide_rows(), orders.status_flow(wh.headers, wh.trade_changes))
+
+
+def order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose lines, total or payments do not add up."""
+    wh = layers.Warehouse(spark, folder)
+    return sales.order_audit(wh.headers, wh.lines, orders.status_flow(wh.headers, wh.trade_changes),
+                             sales.payments(wh.trade_changes))
+
+
+def sku_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Displays, views, cart adds, favourites, orders, units and paid amount per day and SKU."""
+    wh = layers.Warehouse(spark, folder)
+    records = logs.route_kind(wh.parsed_app_log).where("kind = 'event'")
+    return sales.sku_stats(events.event_items(records), wh.wide_rows(), wh.sku_view())
+
+
+def device_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many devices of each first-launch day come back on each later day."""
+    return metrics.device_retention(layers.Warehouse(spark, folder).launches)
+
+
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write records and change rows that cannot be parsed to a table of their own, with the reason."""
     wh = layers.Warehouse(spark, folder)

@@ -7,12 +7,13 @@ import pytest
 
 from martflow.plans import change_queries as changeq
 from martflow.plans import log_queries as logq
+from martflow.plans import report_queries as reportq
 from martflow.plans.oracle import ORACLE_SQL
 
 QUERIES = {"dau_total": logq.dau_total, "dau_by_hour": logq.dau_by_hour, "new_devices": logq.new_devices,
            "dau_dedup": logq.dau_dedup, "routing_labels": changeq.routing_labels,
            "first_order_flag": changeq.first_order_flag, "order_date_hour": changeq.order_date_hour,
-           "user_gender_name": changeq.user_gender_name}
+           "user_gender_name": changeq.user_gender_name, "device_retention": reportq.device_retention}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
