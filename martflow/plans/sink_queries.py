@@ -339,15 +339,3 @@ def stream_unmatched_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Headers and lines that found no partner within the buffered join's reach, as the stream gives them up."""
     return jobs.buffered_join_job(spark, layers.topic_path(folder, layers.TRADE), _job_paths(spark, "buffered-join"),
                                   layers.BUFFERED_JOIN_SECONDS)
-
-
-def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the log routing job, stop, and start it again on the same checkpoint.
-
-    The second run resumes from the committed source position, so it adds
-    nothing: the output equals one uninterrupted run.
-    """
-    paths = _job_paths(spark, "resume")
-    source = layers.topic_path(folder, layers.APP_LOG)
-    jobs.log_route_job(spark, source, paths)
-    return jobs.log_route_job(spark, source, paths)

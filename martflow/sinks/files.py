@@ -153,8 +153,10 @@ class KeyedTable:
         try:
             df = spark.read.parquet(self.path)
         except AnalysisException:
-            schema = T.StructType.fromJson(json.loads(spark.read.text(f"{self.path}/_schema").first()[0]))
-            df = spark.createDataFrame([], schema)
+            kept = spark.read.text(f"{self.path}/_schema").first()
+            if kept is None:  # the first batch is being written
+                raise
+            df = spark.createDataFrame([], T.StructType.fromJson(json.loads(kept[0])))
         if before_batch is not None:
             df = df.where(F.col(BATCH) < before_batch)
         version = self.snapshots.newest(spark, before_batch) if self.compact_every else None

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martflow.schemas import RECORD_COLUMNS, TOPIC_RECORD
 
@@ -56,9 +57,11 @@ def read_topics(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                 kafka_options: Mapping[str, str] | None = None) -> DataFrame:
+                 kafka_options: Mapping[str, str] | None = None, kind: str | None = None) -> DataFrame:
     """A topic as a stream.
 
+    ``kind`` chooses one folder of a log that :func:`martflow.streaming.jobs.log_route_job` has split.
+
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``subscribe`` ...)
     the Kafka source is used; otherwise new parquet files under ``path`` are
     read as they land.  Either way the rows have the record columns.
@@ -66,18 +69,19 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     if kafka_options:
         raw = spark.readStream.format("kafka").options(**kafka_options).load()
         return _records(raw.withColumn("value", F.col("value").cast("string")))
-    reader = spark.readStream.schema(TOPIC_RECORD)
+    reader = spark.readStream.schema(TOPIC_RECORD if kind is None else T.StructType([*TOPIC_RECORD, T.StructField("kind", T.StringType())]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     folder, name = _stream_location(spark, path)
     if name:
         reader = reader.option("pathGlobFilter", name)
-    return _records(reader.parquet(folder))
+    records = reader.parquet(folder)
+    return _records(records if kind is None else records.where(F.col("kind") == kind))
 
 
 def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream watches a folder: a single landed file becomes its folder plus a name filter."""
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(TOPIC_RECORD).parquet(path).inputFiles()
     clean = path.rstrip("/")
     if len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1]):
         folder, _, name = clean.rpartition("/")

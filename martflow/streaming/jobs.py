@@ -15,8 +15,9 @@ All paths are arguments: a job owns its output and checkpoint folders.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from martflow.operators.cdc import CHANGE_ORDER
 from martflow.schemas import COMMON_FIELDS
 from martflow.sinks.files import BATCH, KeyedTable, Snapshots, write_json_topic
 from martflow.sources.topics import stream_topic
-from martflow.streaming.runner import for_each_batch, run
+from martflow.streaming.runner import for_each_batch, run, run_together
 
 #: Maintained tables are compacted after so many micro-batches.
 COMPACT_EVERY = 20
@@ -99,9 +100,12 @@ def change_route_job(spark: SparkSession, source: str, paths: JobPaths, array_en
     return spark.read.schema(out.schema).parquet(paths.output)
 
 
-def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "36 hours") -> DataFrame:
+def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "36 hours",
+            kind: str | None = None) -> DataFrame:
     """Daily active devices: each device's first launch per UTC day, filed under that day.
 
+    ``source`` is the raw app log or, with ``kind="startup"``, the output of ``log_route_job``.
+
     The dedup state is a streaming aggregate keyed by device, event day and
     arrival day.  It expires by arrival time, once the watermark passes the end
     of the arrival day plus ``lateness``, so a device whose clock is days ahead
@@ -110,12 +114,12 @@ def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "
     ``(ts, partition, offset)`` per key, so replays, batch splits and arrival
     days change nothing.
     """
-    launch = logs.launches(logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch)))
+    launch = logs.launches(logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch, kind=kind)))
     first = F.min(F.struct("ts", "partition", "offset", *[c for c in COMMON_FIELDS if c != "mid"], "log_hour"))
     agg = (launch.withWatermark("timestamp", lateness)
            .groupBy(F.window("timestamp", "1 day").alias("arrived"), "log_date", "mid").agg(first.alias("f"))
            .select("log_date", "mid", "f.*"))
-    table = KeyedTable(paths.output, ["log_date", "mid"], ["_neg_ts", "_neg_partition", "_neg_offset"])
+    table = _dau_changes(paths.output)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         keyed = (batch.withColumn("_neg_ts", -F.col("ts")).withColumn("_neg_partition", -F.col("partition"))
@@ -123,8 +127,34 @@ def dau_job(spark: SparkSession, source: str, paths: JobPaths, lateness: str = "
         table.write(keyed, batch_id, partition_by=["log_date"])
 
     run(for_each_batch(agg.writeStream.outputMode("update"), commit), paths.checkpoint, processing_time=paths.processing_time)
-    return (table.read(spark).drop("_neg_ts", "_neg_partition", "_neg_offset")
-            .select("log_date", "mid", "log_hour", *[c for c in COMMON_FIELDS if c != "mid"], "ts"))
+    return dau_table(spark, paths.output)
+
+
+def _dau_changes(path: str) -> KeyedTable:
+    return KeyedTable(path, ["log_date", "mid"], ["_neg_ts", "_neg_partition", "_neg_offset"])
+
+
+def dau_table(spark: SparkSession, path: str) -> DataFrame:
+    """The daily first launches that ``dau_job`` has written so far; empty if there was no input yet."""
+    table, common = _dau_changes(path), [c for c in COMMON_FIELDS if c != "mid"]
+    if not table.exists(spark):
+        return spark.createDataFrame([], f"log_date date, mid string, log_hour string, {' string, '.join(common)} string, ts long")
+    return table.read(spark).select("log_date", "mid", "log_hour", *common, "ts")
+
+
+def launch_chain(spark: SparkSession, source: str, routed: JobPaths, daily: JobPaths, stop: Event | None = None) -> DataFrame:
+    """Daily first launches by two linked jobs: one splits the app log, the other reads the startup topic it publishes.
+
+    Without ``stop``, both run to the end of the available input, one after the other.  With it, they then run on at the
+    same time, by the ``processing_time`` of their paths, until it is set.  A later call goes on where this one ended.
+    """
+    ahead = replace(routed, processing_time=None)
+    log_route_job(spark, source, ahead)
+    if stop:
+        run_together([lambda: log_route_job(spark, source, routed),
+                      lambda: dau_job(spark, routed.output, daily, kind="startup")], stop)
+        return dau_table(spark, daily.output)
+    return dau_job(spark, routed.output, replace(daily, processing_time=None), kind="startup")
 
 
 def dimension_job(spark: SparkSession, source: str, paths: JobPaths, tables: tuple[str, ...],

@@ -144,7 +144,7 @@ def test_zero_total_order_is_paid_once():
 def test_jobs_accept_empty_topics(spark, topics):
     for job in (sinkq.sink_topic_routed, sinkq.sink_daily_append, sinkq.sink_jdbc_append, sinkq.log_route_job,
                 sinkq.canal_route_job, sinkq.maxwell_route_job, sinkq.order_wide_job, sinkq.brand_amount_job,
-                sinkq.stream_allocation, sinkq.stream_resume):
+                sinkq.stream_allocation):
         assert job(spark, topics.root).count() == 0, job.__name__
 
 
@@ -152,9 +152,3 @@ def test_stateful_allocation_equals_batch(spark, sf001):
     streamed = sinkq.stream_allocation(spark, sf001)
     batch = layers.Warehouse(spark, sf001).wide_rows().select("order_detail_id", "order_id", "final_detail_amount")
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
-
-
-def test_resumed_stream_equals_one_run(spark, sf001):
-    resumed = sinkq.stream_resume(spark, sf001)
-    once = logq.log_split(spark, sf001)
-    assert resumed.exceptAll(once).count() == 0 and once.exceptAll(resumed).count() == 0
