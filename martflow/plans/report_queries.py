@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.operators import decode, events, logs, metrics, orders, sales, search
+from martflow.operators import decode, dimensions, events, logs, metrics, orders, sales, search
 from martflow.plans import layers
 from martflow.plans.layers import DEFAULT_DAY
 from martflow.session import fresh_path
@@ -128,6 +128,19 @@ def sku_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return sales.sku_stats(events.event_items(records), wh.wide_rows(), wh.sku_view())
 
 
+def list_price_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines against the price and name that their SKU had when they were ordered."""
+    wh = layers.Warehouse(spark, folder)
+    return sales.list_price_at_sale(wh.lines, dimensions.sku_versions(wh.catalog_routed))
+
+
+def user_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per registered user: orders, paid amount, favourite brand and activity."""
+    wh = layers.Warehouse(spark, folder)
+    return sales.user_profiles(wh.users, orders.status_flow(wh.headers, wh.trade_changes), wh.wide_rows(),
+                               logs.timed_records(wh.parsed_app_log))
+
+
 def device_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many devices of each first-launch day come back on each later day."""
     return metrics.device_retention(layers.Warehouse(spark, folder).launches)

@@ -169,6 +169,11 @@ def event_log_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.event_log_job(spark, layers.topic_path(folder, layers.APP_LOG), _job_paths(spark, "event-log"))
 
 
+def session_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits of each device, from the app log stream."""
+    return jobs.session_job(spark, layers.topic_path(folder, layers.APP_LOG), _job_paths(spark, "visits"))
+
+
 def dau_job(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming daily first launches per device, partitioned by event date."""
     paths = _job_paths(spark, "dau-job")
@@ -283,6 +288,24 @@ def order_wide_buffered_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run_wide(spark, folder, layers.BUFFERED_JOIN_SECONDS)
 
 
+def payment_wide_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment with the wide rows of its order, joined as streams."""
+    root, paid = fresh_path(spark, "payment-wide"), _job_paths(spark, "payments")
+    _run_wide(spark, folder, layers.WINDOW_JOIN_SECONDS, root)
+    jobs.payment_job(spark, layers.topic_path(folder, layers.TRADE), paid)
+    return wide.payment_wide_job(spark, paid.output, f"{root}/table", _job_paths(spark, "payment-pairs"))
+
+
+def late_line_repair_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What it takes to bring the streamed wide table up to all lines, however late they came; stores the repairs."""
+    root, resolved = fresh_path(spark, "late-lines"), _run_dimensions(spark, folder)
+    headers, hp = _run_headers(spark, folder, resolved)
+    lines, lp = _run_lines(spark, folder, resolved)
+    wide.order_wide_job(spark, hp.published, lp.published, f"{root}/table", f"{root}/topics", f"{root}/checkpoint",
+                        tolerance_seconds=layers.WINDOW_JOIN_SECONDS)
+    return wide.repair_wide_table(spark, f"{root}/table", headers, lines)
+
+
 def stream_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Allocated amounts from per-order streaming state with an event-time timeout."""
     resolved = _run_dimensions(spark, folder)

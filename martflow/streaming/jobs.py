@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.time import utc_date
-from martflow.operators import cdc, decode, dimensions, events, logs, orders
+from martflow.operators import cdc, decode, dimensions, events, logs, orders, sales, visits
 from martflow.operators.cdc import CHANGE_ORDER
 from martflow.schemas import COMMON_FIELDS
 from martflow.sinks.files import BATCH, KeyedTable, Snapshots, write_json_topic
@@ -90,6 +90,43 @@ def event_log_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFram
     return reduce(DataFrame.unionByName, [table.read(spark) for table in tables.values()]).select(*events.ITEM_COLUMNS)
 
 
+def session_job(spark: SparkSession, source: str, paths: JobPaths) -> DataFrame:
+    """Visits of each device: launches, page views, entry and exit page.
+
+    Records are kept by UTC day.  A batch sums the slots of its own days again, so a late record or an earlier copy
+    corrects them, and what it reads does not grow with the rest of the history.
+    """
+    rows = visits.activity(logs.parse_app_log(stream_topic(spark, source, paths.files_per_batch)))
+    seen, slots = KeyedTable(f"{paths.output}/records", ["record"]), _visit_slots(paths.output)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        seen.write(batch, batch_id, partition_by=["day"])
+        stored = seen.changes(spark, before_batch=batch_id + 1)
+        new = stored.where(F.col(BATCH) == batch_id)
+        days = [row[0] for row in new.select("day").distinct().collect()]  # one number per day in the batch
+        touched = stored.where(F.col("day").isin(days)).join(new.select("mid", "slot").distinct(), ["mid", "slot"], "left_semi")
+        slots.write(visits.slot_sums(touched), batch_id)
+
+    run(for_each_batch(rows, commit), paths.checkpoint, processing_time=paths.processing_time)
+    return visits.visits(slots.read(spark))
+
+
+def _visit_slots(path: str) -> KeyedTable:
+    return KeyedTable(f"{path}/slots", ["mid", "slot"], compact_every=COMPACT_EVERY)
+
+
+def payment_job(spark: SparkSession, source: str, paths: JobPaths) -> KeyedTable:
+    """Keep every version of each payment from the order database's changes; the latest one counts."""
+    versions = sales.payment_versions(cdc.array_envelope_rows(stream_topic(spark, source, paths.files_per_batch)))
+    table = payment_table(paths.output)
+    run(for_each_batch(versions, table.write), paths.checkpoint, processing_time=paths.processing_time)
+    return table
+
+
+def payment_table(path: str) -> KeyedTable:
+    return KeyedTable(path, ["payment_id"], CHANGE_ORDER)
+
+
 def change_route_job(spark: SparkSession, source: str, paths: JobPaths, array_envelopes: bool) -> DataFrame:
     """Unwrap change envelopes, keep the warehouse rows and publish each to ``ods_<table>``."""
     records = stream_topic(spark, source, paths.files_per_batch)

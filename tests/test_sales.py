@@ -1,11 +1,17 @@
 """Order audit, net revenue, SKU figures and retention, from hand-written records."""
 
+import json
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
 from martflow.plans import report_queries as reportq
+from martflow.plans import sink_queries as sinkq
+from martflow.plans.layers import Warehouse
+from martflow.schemas import TOPIC_RECORD
+from martflow.streaming import wide
+from tests.conftest import utc
 
 
 def _trade(table, data, es, type_="INSERT"):
@@ -92,6 +98,65 @@ def test_sku_figures_join_interest_and_sales(spark, shop):
                     (9, 99): (None, None, None, 1, 0, 0, 0, 0, 0), (10, 1): ("lamp", 7, "Brand", 0, 0, 0, 1, 0, 0)}
 
 
+def test_each_payment_meets_every_line_of_its_order(spark, shop):
+    rows = sinkq.payment_wide_job(spark, shop.root)
+    assert sorted((r["payment_id"], r["order_detail_id"], str(r["payment_amount"]), r["tm_name"]) for r in rows.collect()) == [
+        (1, 10, "50.00", "Brand"), (1, 11, "50.00", None), (2, 10, "40.00", "Brand"), (2, 11, "40.00", None),
+        (3, 30, "80.00", "Brand"), (3, 31, "80.00", None)]
+
+
+def test_late_lines_are_added_once_and_amounts_corrected(spark, topics, tmp_path):
+    header, early, late = _header(1, "90.01"), _line(11, 1, "50.00"), _line(10, 1, "50.00")
+    topics.write("trade_binlog", [(0, 0, "2026-03-09 10:00:00", _trade("order_info", [header], 1)),
+                                  (0, 1, "2026-03-09 10:00:01", _trade("order_detail", [early], 1)),
+                                  (0, 2, "2026-03-10 10:00:00", _trade("order_detail", [late], 1))])
+    topics.write("catalog_binlog", [(0, i, "2026-03-01 00:00:00", {"table": t, "type": "insert", "ts": 1, "data": d}) for i, (t, d) in enumerate([
+        ("base_province", {"id": 1, "name": "North"}), ("user_info", {"id": 5}), ("sku_info", {"id": 1})])])
+    changes = sinkq.late_line_repair_job(spark, topics.root)
+    assert sorted((r["order_detail_id"], r["change"], r["old_amount"], r["new_amount"]) for r in changes.collect()) == [
+        (10, "added", None, Decimal("45.01")), (11, "corrected", Decimal("45.01"), Decimal("45.00"))]
+
+    warehouse = Warehouse(spark, topics.root)
+    headers, lines, table = warehouse.enriched_headers, warehouse.enriched_lines, str(tmp_path / "wide")
+    assert wide.repair_wide_table(spark, table, headers, lines).count() == 2
+    assert wide.repair_wide_table(spark, table, headers, lines).count() == 0
+    assert sorted(r["final_detail_amount"] for r in wide.wide_table(spark, table).collect()) == [Decimal("45.00"), Decimal("45.01")]
+
+
+def test_a_line_has_the_list_price_of_its_time(spark, topics):
+    def sku(price, at, id_=1):
+        return {"table": "sku_info", "type": "update", "ts": at, "data": {"id": id_, "price": price, "sku_name": f"lamp {price}"}}
+
+    noon = 1773057600  # 2026-03-09 12:00:00
+    topics.write("catalog_binlog", [(0, n, "2026-03-09 12:00:00", change) for n, change in enumerate([
+        sku(7, noon + 60), sku(5, noon), sku(None, noon + 3 * 86400), sku(9, noon, 2)])])
+    times = ["2026-03-09 11:59:59", "2026-03-09 12:00:00", "2026-03-09 12:00:59", "2026-03-09 12:01:00", "2026-03-11 00:00:00",
+             "2026-03-12 12:00:00", None]
+    lines = [dict(_line(n, 1, "6.50"), create_time=at) for n, at in enumerate(times)] + [_line(7, 1, "1.00", sku=3)]
+    topics.write("trade_binlog", [(0, 0, "2026-03-09 10:00:00", _trade("order_detail", lines, 1))])
+    rows = reportq.list_price_at_sale(spark, topics.root).orderBy("order_detail_id").collect()
+    money = Decimal
+    assert [(r["list_price"], r["list_name"], r["difference"]) for r in rows] == [
+        (None, None, None), (money(5), "lamp 5", money("1.50")), (money(5), "lamp 5", money("1.50")),
+        (money(7), "lamp 7", money("-0.50")), (money(7), "lamp 7", money("-0.50")), (None, "lamp None", None),
+        (None, None, None), (None, None, None)]
+    assert rows[4]["valid_from"] == rows[3]["valid_from"] and rows[5]["valid_from"] is not None
+
+
+def test_profiles_cover_users_without_orders(spark, shop):
+    day = 86_400_000
+    shop.write("app_log", [(0, n, "2026-03-09 10:00:00", {"common": {"mid": "m", "uid": uid}, "ts": ts})
+                           for n, (uid, ts) in enumerate([("5", 0), ("5", 1), (5, day), ("05", 9 * day), ("", 0)])])
+    more = [(1, 0, "2026-03-09 10:00:00", {"table": "user_info", "type": "insert", "ts": 1, "data": {"id": 6, "gender": "M"}})]
+    spark.createDataFrame([("catalog_binlog", p, o, utc(at), json.dumps(v)) for p, o, at, v in more], TOPIC_RECORD) \
+        .write.mode("append").parquet(f"{shop.root}/catalog_binlog.parquet")
+    rows = {r["id"]: r for r in reportq.user_profile_job(spark, shop.root).collect()}
+    known = rows[5]
+    assert (known["orders"], known["paid_orders"], known["paid_amount"], known["top_tm_id"]) == (4, 2, Decimal("180.00"), 7)
+    assert (known["active_days"], known["last_active_date"]) == (2, date(1970, 1, 2))
+    assert tuple(rows[6])[4:] == (0, 0, Decimal("0.00"), None, None, None, 0, None)
+
+
 def test_devices_may_skip_days_and_return(spark, topics):
     day = 86_400_000
     launches = [("a", 0), ("a", 1), ("a", 3), ("b", 0), ("b", 0), ("A", 1), ("b", 3)]
