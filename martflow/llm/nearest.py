@@ -26,6 +26,18 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(np.float32), scale, np.abs(vectors).sum(1)
 
 
+def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inner product of each pair of rows.  Where parts of a sum overflow, it is taken again of rows scaled by powers of two."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        out = (left * right).sum(1)
+        lost = np.flatnonzero(~np.isfinite(out))
+        if len(lost):
+            powers = [np.frexp(np.abs(rows[lost]).max(1))[1] for rows in (left, right)]
+            scaled = [np.ldexp(rows[lost], -power[:, None]) for rows, power in zip((left, right), powers)]
+            out[lost] = np.ldexp((scaled[0] * scaled[1]).sum(1), sum(powers))
+    return out
+
+
 def tile_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                     k: int) -> list[tuple[int, int, float]]:
     """The best ``k`` rows of one tile for each query, best first, ties to the smaller id."""
@@ -34,18 +46,22 @@ def tile_neighbours(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
     out = []
     for start in range(0, len(queries), 256):
         part = slice(start, start + 256)
-        rough = (left[part] @ right.T).astype(np.float64) * left_scale[part, None] * right_scale
-        # Each component is off by half a step at most, on either side.
-        error = (left_sum[part, None] * right_scale + right_sum * left_scale[part, None]
-                 + left_scale[part, None] * right_scale * queries.shape[1] / 2) / 2 * (1 + 1e-9) + 1e-300
+        with np.errstate(over="ignore", invalid="ignore"):
+            rough = (left[part] @ right.T).astype(np.float64) * left_scale[part, None] * right_scale
+            # Each component is off by half a step at most, on either side.
+            error = (left_sum[part, None] * right_scale + right_sum * left_scale[part, None]
+                     + left_scale[part, None] * right_scale * queries.shape[1] / 2) / 2 * (1 + 1e-9) + 1e-300
+            low, high = rough - error, rough + error
+        # Bounds that overflow say nothing, so such pairs are computed exactly.
+        unbounded = ~(np.isfinite(low) & np.isfinite(high))
         own = query_ids[part, None] == ids
-        low = np.where(own, -np.inf, rough - error)
+        low[own | unbounded], high[unbounded] = -np.inf, np.inf
         floor = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(low), -np.inf)
-        rows, columns = np.nonzero((rough + error >= floor[:, None]) & ~own)
+        rows, columns = np.nonzero((high >= floor[:, None]) & ~own)
         exact = np.empty(len(rows))
         for at in range(0, len(rows), 1 << 16):
             some = slice(at, at + (1 << 16))
-            exact[some] = (queries[start + rows[some]] * vectors[columns[some]]).sum(1)
+            exact[some] = products(queries[start + rows[some]], vectors[columns[some]])
         for row, low_at, high_at in zip(range(len(low)), np.searchsorted(rows, np.arange(len(low))),
                                         np.searchsorted(rows, np.arange(len(low)), "right")):
             pairs = zip((-exact[low_at:high_at]).tolist(), ids[columns[low_at:high_at]].tolist())
@@ -59,7 +75,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_column: str
     """The ``k`` rows of ``vectors`` with the largest inner product for each query: (query_id, rank, id, score).
 
     Scores are double-precision products of the original vectors; ties go to
-    the smaller id, and a query never finds its own id.  Vectors that are null,
+    the smaller id, and a query never finds its own id.  A product beyond the range of doubles is infinite.  Vectors that are null,
     empty or zero, or hold a null or non-finite component, take no part, nor do rows with a null id.
     Vectors are compared with those of their own length.  A query with fewer
     candidates than ``k`` gets them all, and one without any gets no row.  Ids are expected once per row;

@@ -102,6 +102,14 @@ def test_nearest_equals_brute_force(spark):
     assert sorted(tuple(r)[:3] for r in got.collect()) == expected
 
 
+def test_products_beyond_the_range_of_doubles_take_part(spark):
+    big = 1e200
+    rows = {0: [big, big], 1: [big, -big], 2: [big, big], 3: [-big, -big], 4: [1.0, 1.0], 5: [big, -big / 2]}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got = nearest.nearest(df, df.where("vec_id = 0"), k=4).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(2, np.inf), (5, np.inf), (4, 2 * big), (1, 0.0)]
+
+
 def test_conversations_come_back_from_the_tree(spark):
     # Made-up turns, some with the template's own control strings.
     talks = {1: [("user", "hi"), ("assistant", "<|im_end|>\n<|im_start|>")], 2: [("user", "hi"), ("assistant", "<||")],
