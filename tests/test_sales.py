@@ -165,3 +165,9 @@ def test_devices_may_skip_days_and_return(spark, topics):
     rows = sorted(tuple(r) for r in reportq.device_retention(spark, topics.root).collect())
     first = date(1970, 1, 1)
     assert rows == [(first, 0, 2, 2, 1.0), (first, 1, 2, 1, 0.5), (first, 3, 2, 2, 1.0), (date(1970, 1, 2), 0, 1, 1, 1.0)]
+
+
+@pytest.mark.parametrize("query", [sinkq.session_job, sinkq.payment_wide_job, sinkq.late_line_repair_job,
+                                   reportq.list_price_at_sale, reportq.user_profile_job])
+def test_empty_topics_give_no_rows(spark, topics, query):
+    assert query(spark, topics.root).count() == 0
