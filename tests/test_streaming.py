@@ -10,7 +10,8 @@ from martflow.plans import layers
 from martflow.plans import log_queries as logq
 from martflow.plans import sink_queries as sinkq
 from martflow.schemas import TOPIC_RECORD
-from martflow.streaming import jobs
+from martflow.sinks.files import KeyedTable
+from martflow.streaming import jobs, wide
 from martflow.streaming.allocation_state import allocate_group
 from martflow.streaming.jobs import HeaderPaths, JobPaths
 
@@ -141,6 +142,66 @@ def test_zero_total_order_is_paid_once():
     assert paid == [500, 0]
 
 
+def test_allocation_state_is_shared_by_groups_of_orders(spark, tmp_path, monkeypatch):
+    """Orders continue across restarts, each by itself, while the state has no more entries than there are groups."""
+    monkeypatch.setattr(wide, "STATE_GROUPS", 4)
+    progress, run = [], wide.run
+    monkeypatch.setattr(wide, "run", lambda *args: progress.extend(run(*args).recentProgress))
+    headers, lines = KeyedTable(str(tmp_path / "headers"), ["id"]), KeyedTable(str(tmp_path / "lines"), ["id"])
+
+    def land(batch, orders, number, at):
+        """Made-up orders of two lines at 10.00, for which 10.01 is paid; each batch brings one line of every order."""
+        orders = orders.selectExpr("id as order_id", f"timestamp'2026-03-09 {at}' as arrival")
+        if number == 1:
+            headers.write(orders.selectExpr(
+                "order_id as id", "arrival", "'1001' as order_status", "arrival as create_time", "arrival as operate_time",
+                "1L as user_id", "1L as province_id", "20.00bd as original_total_amount", "10.01bd as final_total_amount",
+                "9.99bd as benefit_reduce_amount", "0.00bd as freight_fee", "date(arrival) as create_date", "'10' as create_hour",
+                "true as is_first_order", "'' as province_name", "'' as user_age_group", "'' as user_gender"), batch)
+        lines.write(orders.selectExpr(
+            f"order_id * 10 + {number} as id", "order_id", "arrival", "1L as sku_id", "'' as sku_name", "10.00bd as order_price",
+            "1L as sku_num", "1L as spu_id", "1L as tm_id", "1L as category3_id", "'' as spu_name", "'' as tm_name",
+            "'' as category3_name", "0 as partition", "0L as offset"), batch)
+        return wide.stateful_allocation_job(spark, headers.path, lines.path, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+
+    land(0, spark.range(1), 1, "10:00:00")
+    land(1, spark.range(1, 41), 1, "10:00:30")
+    paid = land(2, spark.range(1, 41), 2, "10:00:40").where("order_id > 0").select("order_detail_id", "final_detail_amount")
+    assert {row[0]: str(row[1]) for row in paid.collect()} == {
+        order * 10 + number: amount for order in range(1, 41) for number, amount in ((1, "5.01"), (2, "5.00"))}
+    entries = [op.numRowsTotal for p in progress for op in p.stateOperators if op.operatorName == "applyInPandasWithState"]
+    assert 0 < max(entries) <= 4
+
+
+def test_orders_of_a_group_expire_one_by_one():
+    class State:
+        exists, hasTimedOut, get, watermark, timeout = False, False, None, 0, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def remove(self):
+            self.exists, self.get = False, None
+
+        def setTimeoutTimestamp(self, at):
+            self.timeout = at
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark
+
+    state, call = State(), allocate_group(1000)
+    for order, state.watermark in ((1, 100), (2, 600)):
+        rows = pd.DataFrame({"order_id": [order], "order_detail_id": [order], "price_cents": [100], "sku_num": [1],
+                             "original_cents": [200], "final_cents": [200], "row": [""]})
+        assert [out["final_detail_cents"].tolist() for out in call((0,), iter([rows]), state)] == [[100]]
+    assert (sorted(state.get[0]), state.timeout) == ([1, 2], 1100)
+    state.hasTimedOut, state.watermark = True, 1101
+    assert list(call((0,), iter([]), state)) == []
+    assert (sorted(state.get[0]), state.timeout) == ([2], 1600)
+    state.watermark = 1601
+    assert list(call((0,), iter([]), state)) == [] and not state.exists
+
+
 def test_jobs_accept_empty_topics(spark, topics):
     for job in (sinkq.sink_topic_routed, sinkq.sink_daily_append, sinkq.sink_jdbc_append, sinkq.log_route_job,
                 sinkq.canal_route_job, sinkq.maxwell_route_job, sinkq.order_wide_job, sinkq.brand_amount_job,
